@@ -74,9 +74,10 @@ class TableSpec:
     def struct_type(self) -> T.StructType:
         return T.StructType([T.StructField(c.name, _TYPES[c.type], not c.required) for c in self.columns])
 
-    def conform(self, batch: DataFrame) -> DataFrame:
-        """Batch columns in table order, with excess trailing spaces cut."""
-        out = []
+    def conform(self, batch: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
+        """``keep`` columns, then the batch columns in table order, cast to
+        their stored types, with excess trailing spaces cut."""
+        out = [F.col(k) for k in keep]
         for c in self.batch_columns:
             col = F.col(c).cast(c_type(self, c))
             if c in self.max_length:
@@ -188,3 +189,45 @@ def check_foreign_key(child: DataFrame, spec: TableSpec, parents: Mapping[str, D
 def validate_batch(batch: DataFrame, spec: TableSpec, by: Sequence[str] = ()) -> DataFrame:
     """All row rules and the key rule of one table's batches."""
     return check_row_rules(batch, spec, by).unionByName(check_unique_key(batch, spec, by))
+
+
+SUMMARY_CHECKS = "array<struct<rule:string,column_name:string,violations:bigint>>"
+
+
+def rule_summary(batch: DataFrame, spec: TableSpec, by: Sequence[str] = ()) -> DataFrame:
+    """All rules of one table's batches in two aggregations.
+
+    First per (batch, key): rows and the row-rule failures; then per batch:
+    the batch's size, its repeated keys (two or more distinct rows under a
+    key without NULL parts) and the summed row-rule failures.  Returns by,
+    table_name, rows and ``checks``, an array of (rule, column_name,
+    violations) with every rule listed, zeros included.  Both aggregations
+    combine partially on the executors, so a hot key or batch is reduced
+    before any shuffle.
+    """
+    key = [k for k in spec.key if k not in by]
+    row_rules = (
+        [("not_null", c, F.col(c).isNull()) for c in spec.required]
+        + [("domain", c, F.col(c).isNotNull() & ~F.col(c).isin(*vals)) for c, vals in spec.allowed.items()]
+        + [("max_length", c, F.char_length(F.rtrim(F.col(c))) > n) for c, n in spec.max_length.items()]
+    )
+    present = F.lit(True)
+    for k in key:
+        present = present & F.col(k).isNotNull()
+    per_key = batch.groupBy(*by, *key).agg(
+        F.count(F.lit(1)).alias("_rows"),
+        *[F.count_if(cond).alias(f"_f{i}") for i, (_, _, cond) in enumerate(row_rules)],
+    )
+    per_batch = per_key.groupBy(*by).agg(
+        F.sum("_rows").cast("bigint").alias("rows"),
+        F.count_if((F.col("_rows") > 1) & present).cast("bigint").alias("_unique"),
+        *[F.sum(f"_f{i}").cast("bigint").alias(f"_f{i}") for i in range(len(row_rules))],
+    )
+    checks = F.array(
+        *[
+            F.struct(F.lit(rule).alias("rule"), F.lit(col).alias("column_name"), F.col(f"_f{i}").alias("violations"))
+            for i, (rule, col, _) in enumerate(row_rules)
+        ],
+        F.struct(F.lit("unique").alias("rule"), F.lit("+".join(spec.key)).alias("column_name"), F.col("_unique").alias("violations")),
+    )
+    return per_batch.select(*by, F.lit(spec.name).alias("table_name"), "rows", checks.alias("checks"))

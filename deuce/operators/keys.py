@@ -28,13 +28,13 @@ def assign_consecutive_ids(df: DataFrame, order: Sequence[str], id_column: str,
         .withColumn("_pos", F.monotonically_increasing_id())
         .checkpoint(eager=True)
     )
-    part = (F.col("_pos") >> _ROW_BITS).alias("_part")
+    part = F.shiftright(F.col("_pos"), _ROW_BITS).alias("_part")
     counts = numbered.groupBy(part).agg(F.count(F.lit(1)).alias("_rows"))
     offsets = counts.select(
         "_part",
         F.coalesce(F.sum("_rows").over(Window.orderBy("_part").rowsBetween(Window.unboundedPreceding, -1)), F.lit(0)).alias("_offset"),
     )
     within = F.col("_pos").bitwiseAND(F.lit((1 << _ROW_BITS) - 1))
-    result = numbered.withColumn("_part", F.col("_pos") >> _ROW_BITS).join(F.broadcast(offsets), "_part")
+    result = numbered.withColumn("_part", F.shiftright(F.col("_pos"), _ROW_BITS)).join(F.broadcast(offsets), "_part")
     new_id = (F.lit(start_after) + F.col("_offset") + within + F.lit(1)).cast("bigint")
     return result.select(new_id.alias(id_column), *df.columns)

@@ -18,7 +18,7 @@ from pyspark import StorageLevel
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from deuce.operators.constraints import check_foreign_key, check_row_rules, check_unique_key
+from deuce.operators.constraints import check_foreign_key, rule_summary
 from deuce.operators.dedup import latest_per_key
 from deuce.plans.model import BATCH_BUILDERS, DIMENSIONS, FACTS, TABLES
 from deuce.sources.feed import scan_feed, season_range, typed_rows
@@ -37,21 +37,30 @@ class FeedBatches:
 
     ``by`` names the columns that identify a batch; ``season`` is always
     one of them.  Columns of ``by`` other than season must be on the raw rows.
-    With ``persist`` the typed rows and batches are cached for jobs that read
-    them several times (a load); lost cache blocks are recomputed.
+    With ``stage`` the typed scan is checkpointed once, so the batches, the
+    checks and the report read it instead of re-typing the raw text; with
+    ``persist`` the four batches are also cached for a load that reads each
+    several times (lost cache blocks are recomputed from the checkpoint).
     """
 
-    def __init__(self, raw: DataFrame, by: Sequence[str] = ("season",), persist: bool = False):
+    def __init__(self, raw: DataFrame, by: Sequence[str] = ("season",), persist: bool = False, stage: bool = False):
         self.by = list(by)
         extra = [c for c in self.by if c != "season"]
         self.scanned = scan_feed(raw, keep=extra)
         self.typed = typed_rows(self.scanned, keep=extra)
         self.batches = {name: BATCH_BUILDERS[name](self.typed, self.by) for name in TABLE_ORDER}
         self._cached: list[DataFrame] = []
-        if persist:
-            self.scanned = self._cache(self.scanned)
+        self._summary: DataFrame | None = None
+        if stage or persist:
+            self.scanned = self._stage(self.scanned)
             self.typed = typed_rows(self.scanned, keep=extra)
-            self.batches = {name: self._cache(BATCH_BUILDERS[name](self.typed, self.by)) for name in TABLE_ORDER}
+            self.batches = {name: BATCH_BUILDERS[name](self.typed, self.by) for name in TABLE_ORDER}
+        if persist:
+            self.batches = {name: self._cache(df) for name, df in self.batches.items()}
+
+    def _stage(self, df: DataFrame) -> DataFrame:
+        """Cut lineage with a reliable checkpoint in the shared folder."""
+        return df.checkpoint(eager=True)
 
     def _cache(self, df: DataFrame) -> DataFrame:
         df = df.persist(StorageLevel.MEMORY_AND_DISK)
@@ -72,25 +81,35 @@ class FeedBatches:
             F.count_if(F.size("_failed") > 0).alias("bad_rows"),
         )
 
+    def summary(self) -> DataFrame:
+        """Per batch and table: the batch size and every rule's count."""
+        if self._summary is None:
+            parts = [rule_summary(self.batches[n], TABLES[n], self.by) for n in TABLE_ORDER]
+            self._summary = _union(parts)
+        return self._summary
+
     def violations(self) -> DataFrame:
         """Every rule violation of every batch: by, table_name, rule, column_name, violations."""
-        parts = []
-        for name in TABLE_ORDER:
-            spec, batch = TABLES[name], self.batches[name]
-            parts.append(check_row_rules(batch, spec, self.by))
-            parts.append(check_unique_key(batch, spec, self.by))
-        return _union(parts)
+        return (
+            self.summary()
+            .select(*self.by, "table_name", F.inline("checks"))
+            .filter(F.col("violations") > 0)
+            .select(*self.by, "table_name", "rule", "column_name", "violations")
+        )
 
     def batch_sizes(self) -> DataFrame:
         """Per batch: the row count of each of the four table batches."""
-        counts = [self.batches[n].groupBy(*self.by).agg(F.count(F.lit(1)).alias(n)) for n in TABLE_ORDER]
-        return reduce(lambda a, b: a.join(b, self.by, "full_outer"), counts)
+        return self.summary().groupBy(*self.by).pivot("table_name", list(TABLE_ORDER)).agg(F.first("rows"))
 
     def report(self) -> DataFrame:
         """One row per batch with raw rows: status, bad_rows, violations and
         the four batch sizes (counted on typed rows, also when rejected)."""
-        totals = self.violations().groupBy(*self.by).agg(F.sum("violations").cast("bigint").alias("violations"))
-        out = self.row_counts().join(totals, self.by, "left").join(self.batch_sizes(), self.by, "left")
+        summary = self.summary()
+        totals = summary.groupBy(*self.by).agg(
+            F.sum(F.aggregate("checks", F.lit(0).cast("bigint"), lambda acc, c: acc + c["violations"])).cast("bigint").alias("violations"),
+            *[F.max(F.when(F.col("table_name") == n, F.col("rows"))).alias(n) for n in TABLE_ORDER],
+        )
+        out = self.row_counts().join(totals, self.by, "left")
         zero = F.lit(0).cast("bigint")
         out = out.select(
             *self.by,
@@ -104,11 +123,7 @@ class FeedBatches:
 
     def accepted(self) -> DataFrame:
         """The batches without typing failures or rule violations."""
-        failing = self.violations().select(*self.by).unionByName(
-            self.row_counts().filter(F.col("bad_rows") > 0).select(*self.by)
-        )
-        present = self.scanned.select(*self.by).distinct()
-        return present.join(failing.distinct(), self.by, "left_anti")
+        return self.report().filter(F.col("status") == "loaded").select(*self.by)
 
     def foreign_key_violations(self, tournaments: DataFrame, players: DataFrame) -> DataFrame:
         """Fact rows of every batch whose tournament or player is not stored."""
