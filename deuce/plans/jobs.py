@@ -35,11 +35,11 @@ def read_table(spark: SparkSession, sf_dir: str, name: str) -> DataFrame:
 
 
 def match_rows(spark: SparkSession, sf_dir: str) -> DataFrame:
-    return read_table(spark, sf_dir, "match_rows")
+    return feed.read_raw_table(spark, f"{sf_dir.rstrip('/')}/match_rows.parquet")
 
 
 def resent_rows(spark: SparkSession, sf_dir: str) -> DataFrame:
-    return read_table(spark, sf_dir, "resent_rows")
+    return feed.read_raw_table(spark, f"{sf_dir.rstrip('/')}/resent_rows.parquet")
 
 
 def manifest(spark: SparkSession, sf_dir: str) -> DataFrame:

@@ -21,6 +21,7 @@ from pyspark.sql import functions as F
 from deuce.operators.constraints import check_foreign_key, rule_summary
 from deuce.operators.dedup import latest_per_key
 from deuce.plans.model import BATCH_BUILDERS, DIMENSIONS, FACTS, TABLES
+from deuce.session import scratch_path
 from deuce.sources.feed import scan_feed, season_range, typed_rows
 from deuce.warehouse.store import Warehouse
 
@@ -59,8 +60,12 @@ class FeedBatches:
             self.batches = {name: self._cache(df) for name, df in self.batches.items()}
 
     def _stage(self, df: DataFrame) -> DataFrame:
-        """Cut lineage with a reliable checkpoint in the shared folder."""
-        return df.checkpoint(eager=True)
+        """Write the typed scan as a Parquet table in the shared checkpoint
+        folder and read it back: lineage is cut, and later reads prune
+        columns and push filters into the scan."""
+        path = scratch_path(df.sparkSession, "typed")
+        df.write.parquet(path)
+        return df.sparkSession.read.parquet(path)
 
     def _cache(self, df: DataFrame) -> DataFrame:
         df = df.persist(StorageLevel.MEMORY_AND_DISK)

@@ -12,6 +12,7 @@ from deuce.sources.feed import (
     scan_feed,
     season_from_file_name,
     season_range,
+    spread,
     typed_rows,
 )
 
@@ -27,5 +28,6 @@ __all__ = [
     "scan_feed",
     "season_from_file_name",
     "season_range",
+    "spread",
     "typed_rows",
 ]

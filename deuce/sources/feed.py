@@ -62,7 +62,20 @@ def read_season_csv(spark: SparkSession, paths: str | Sequence[str]) -> DataFram
 
 def read_raw_table(spark: SparkSession, path: str) -> DataFrame:
     """Read raw season-file rows stored as a Parquet table of text columns."""
-    return spark.read.parquet(path)
+    return spread(spark.read.parquet(path))
+
+
+def spread(df: DataFrame) -> DataFrame:
+    """Give a read at least as many partitions as the cluster has cores.
+
+    Large inputs split into many partitions on their own and pass through
+    untouched; a small input stored as one row group would otherwise be
+    typed by a single task.
+    """
+    cores = df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() < cores:
+        return df.repartition(cores)
+    return df
 
 
 def _typed_value(name: str, cell: Column) -> Column:
@@ -101,15 +114,28 @@ def scan_feed(raw: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
 
     Returns ``file_name``, ``season``, the ``keep`` columns, the typed columns
     under their raw names and ``_failed``, the names of the cells that cannot
-    be typed (empty for a good row).
+    be typed (empty for a good row).  Each cell is parsed once: a checked
+    cell fails when it holds a value but its typed value is NULL (match_num
+    also fails when missing).
     """
-    return raw.select(
+    present = {c: f"_has_{i}" for i, c in enumerate(_CHECKED)}
+    typed = raw.select(
         F.col("file_name"),
         season_from_file_name(F.col("file_name")).alias("season"),
         *[F.col(k) for k in keep],
         *[_typed_value(c, null_if_missing(F.col(c))).alias(c) for c in RAW_COLUMNS],
-        _failed_cells().alias("_failed"),
+        *[null_if_missing(F.col(c)).isNotNull().alias(flag) for c, flag in present.items()],
+    )
+    failed = F.filter(
+        F.array(
+            *[
+                F.when((F.col(flag) | F.lit(c in INTEGER_COLUMNS)) & F.col(c).isNull(), F.lit(c))
+                for c, flag in present.items()
+            ]
+        ),
+        lambda x: x.isNotNull(),
     )
+    return typed.select("file_name", "season", *keep, *RAW_COLUMNS, failed.alias("_failed"))
 
 
 def typed_rows(scanned: DataFrame, keep: Sequence[str] = ()) -> DataFrame:

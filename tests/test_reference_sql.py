@@ -1,0 +1,27 @@
+"""Every job with a DuckDB restatement returns the same rows, at sf0.01
+and on the odd tables (nulls, repeated rows, repeated keys)."""
+
+from __future__ import annotations
+
+import os
+
+import pytest
+
+from deuce.plans import jobs
+from deuce.plans.duckdb_sql import REFERENCE_SQL
+from tests.compare import diff, duckdb_rows, normalise
+
+JOB_FOR = {name: getattr(jobs, name) for name in REFERENCE_SQL if hasattr(jobs, name)}
+JOB_FOR["load_seasons"] = jobs.load_seasons_job
+
+FOLDERS = ["sf0.01", "odd"]
+
+
+@pytest.mark.parametrize("folder", FOLDERS)
+@pytest.mark.parametrize("name", sorted(JOB_FOR))
+def test_job_matches_reference_sql(spark, data_dir, folder, name):
+    path = os.path.join(data_dir, folder)
+    got = normalise(JOB_FOR[name](spark, path).collect())
+    want = normalise(duckdb_rows(REFERENCE_SQL[name], path))
+    problems = diff(got, want)
+    assert not problems, "\n".join(problems)
