@@ -317,7 +317,7 @@ l AS ({longs}),
 pairs AS (SELECT {bsel}a.col AS col_a, b.col AS col_b, a.v AS x, b.v AS y FROM l a JOIN l b ON {on} WHERE a.v IS NOT NULL AND b.v IS NOT NULL),
 stats AS (SELECT {grid}col_a, col_b, CAST(count(*) AS BIGINT) AS n, regr_sxy(y, x) AS sxy, regr_sxx(y, x) AS sxx, regr_syy(y, x) AS syy FROM pairs GROUP BY ALL),
 names AS (SELECT unnest([{", ".join(f"'{c}'" for c in columns)}]) AS col),
-allpairs AS (SELECT DISTINCT {"".join(f"g.{c}, " for c in by)}a.col AS col_a, b.col AS col_b FROM (SELECT DISTINCT {", ".join(by) if by else "1 AS one"} FROM details) g,
+allpairs AS (SELECT DISTINCT {"".join(f"g.{c}, " for c in by)}a.col AS col_a, b.col AS col_b FROM {f"(SELECT DISTINCT {', '.join(by)} FROM details) g," if by else ""}
   names a, names b)
 SELECT {"".join(f"allpairs.{c}, " for c in by)}allpairs.col_a, allpairs.col_b, coalesce(n, 0) AS n,
   CASE WHEN sxx > 0 AND syy > 0 THEN greatest(-1.0, least(1.0, sxy / sqrt(sxx * syy))) END AS r
