@@ -22,9 +22,18 @@ def is_integer_text(c: Column) -> Column:
     return c.rlike(INTEGER_PATTERN)
 
 
+DECIMAL_CHARACTERS = "0123456789+-.eE"
+
+
 def parse_decimal(c: Column) -> Column:
-    """Decimal text ('12', '12.0', '90.6', '1e3') as a double; NULL otherwise."""
-    return F.when(is_decimal_text(c), c.try_cast("double"))
+    """Decimal text ('12', '12.0', '90.6', '1e3') as a double; NULL otherwise.
+
+    Text made only of digits, signs, points and exponent marks that also
+    casts to a double is exactly the text matching ``DECIMAL_PATTERN``; the
+    character test is cheaper than a regular expression per cell and rules
+    out the words, spaces and suffixes a plain cast would accept.
+    """
+    return F.when(F.translate(c, DECIMAL_CHARACTERS, "") == "", c.try_cast("double"))
 
 
 def parse_integer(c: Column) -> Column:
