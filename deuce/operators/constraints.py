@@ -155,7 +155,8 @@ def check_unique_key(batch: DataFrame, spec: TableSpec, by: Sequence[str] = ())
         present = present & F.col(k).isNotNull()
     complete = batch.filter(present)
     repeated = complete.groupBy(*by, *key).agg(F.count(F.lit(1)).alias("_rows")).filter(F.col("_rows") > 1)
-    return repeated.groupBy(*by).agg(F.count(F.lit(1)).alias("violations")).select(
+    counted = repeated.groupBy(*by).agg(F.count(F.lit(1)).alias("violations")).filter(F.col("violations") > 0)
+    return counted.select(
         *by,
         F.lit(spec.name).alias("table_name"),
         F.lit("unique").alias("rule"),

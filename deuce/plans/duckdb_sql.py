@@ -131,15 +131,15 @@ def batch_ctes(p: str, by: Sequence[str]) -> str:
 {p}accepted AS (SELECT {b} FROM {p}report WHERE bad_rows = 0 AND violations = 0)"""
 
 
-def season_tables_ctes(p: str = "") -> str:
-    """The load of every season of ``match_rows``: stored tables as CTEs
-    ``{p}tournaments``, ``{p}players``, ``{p}matches``, ``{p}rankings``."""
+def season_tables_ctes(p: str = "", source: str = "SELECT * FROM match_rows") -> str:
+    """The load of every season of ``source`` (raw rows): stored tables as
+    CTEs ``{p}tournaments``, ``{p}players``, ``{p}matches``, ``{p}rankings``."""
     t, pl = TABLES["tournaments"], TABLES["players"]
     tcols = ", ".join(f"{_fit(c, 'tournaments')} AS {_q(c)}" for c in t.batch_columns)
     pcols = ", ".join(f"{_fit(c, 'players')} AS {_q(c)}" for c in pl.batch_columns)
     mcols = ", ".join(f"{_fit(c, 'matches')} AS {_q(c)}" for c in TABLES["matches"].batch_columns)
     rcols = ", ".join(f"{_fit(c, 'rankings')} AS {_q(c)}" for c in TABLES["rankings"].batch_columns)
-    return f"""{feed_ctes(p, 'SELECT * FROM match_rows')},
+    return f"""{feed_ctes(p, source)},
 {batch_ctes(p, ['season'])},
 {p}tournaments AS (SELECT {tcols} FROM (SELECT *, row_number() OVER (PARTITION BY tourney_id ORDER BY season DESC) AS rn
     FROM {p}tb WHERE season IN (SELECT season FROM {p}accepted)) WHERE rn = 1),
@@ -396,7 +396,82 @@ CURRENT_DELIVERY_PER_SEASON_SQL = """WITH counts AS (
 latest AS (SELECT * FROM (SELECT *, row_number() OVER (PARTITION BY season ORDER BY delivered_at DESC, delivery_id DESC) AS rn FROM season_files) WHERE rn = 1)
 SELECT season, delivery_id, file_name, delivered_at, batch, rows, rows = 0 AS header_only FROM latest JOIN counts USING (delivery_id)"""
 
+# -- warehouse upkeep ----------------------------------------------------------------------
+
+_SEASON_OF_FILE = "CAST(regexp_extract(file_name, '([0-9]{4})', 1) AS INTEGER)"
+_MATCH_COLS = ", ".join(f"{_fit(c, 'matches')} AS {_q(c)}" for c in TABLES["matches"].batch_columns)
+_PLAYER_COLS = ", ".join(f"{_fit(c, 'players')} AS {_q(c)}" for c in TABLES["players"].batch_columns)
+_MATCH_KEY_ORDER = "ORDER BY season, tourney_id, match_num"
+
+
+def _resent_source(seasons: Sequence[int] | None = None) -> str:
+    where = f" AND f.season IN ({', '.join(str(s) for s in seasons)})" if seasons else ""
+    return f"SELECT r.*, f.delivery_id FROM resent_rows r JOIN season_files f ON f.file_name = r.file_name AND f.batch = 'resent'{where}"
+
+
+RELOAD_RESENT_SEASONS_SQL = _with(
+    _LOAD, feed_ctes("r", _resent_source(), ["delivery_id"]), batch_ctes("r", ["season", "delivery_id"])
+) + f""", rdel AS (SELECT delivery_id, season, delivered_at FROM season_files WHERE batch = 'resent'
+    AND delivery_id NOT IN (SELECT delivery_id FROM rreport WHERE bad_rows > 0 OR violations > 0)),
+rwin AS (SELECT * FROM (SELECT *, row_number() OVER (PARTITION BY season ORDER BY delivered_at DESC, delivery_id DESC) AS rn FROM rdel) WHERE rn = 1),
+newm AS (SELECT {_MATCH_COLS} FROM rmb WHERE delivery_id IN (SELECT delivery_id FROM rwin)),
+top AS (SELECT coalesce(max(match_id), 0) AS m FROM matches)
+SELECT * FROM matches WHERE season NOT IN (SELECT season FROM rwin)
+UNION ALL SELECT CAST(top.m + row_number() OVER ({_MATCH_KEY_ORDER}) AS BIGINT), newm.* FROM newm, top"""
+
+REPLACE_PARTITION_SQL = _with(
+    _LOAD, feed_ctes("r", _resent_source([2004, 2016, 2022]), ["delivery_id"]), batch_ctes("r", ["season"])
+) + f""", target AS (SELECT unnest([2004, 2016, 2022]) AS season EXCEPT SELECT season FROM rviol WHERE table_name = 'matches'),
+newm AS (SELECT {_MATCH_COLS} FROM rmb WHERE season IN (SELECT season FROM target)),
+top AS (SELECT coalesce(max(match_id), 0) AS m FROM matches)
+SELECT * FROM matches WHERE season NOT IN (SELECT season FROM target)
+UNION ALL SELECT CAST(top.m + row_number() OVER ({_MATCH_KEY_ORDER}) AS BIGINT), newm.* FROM newm, top"""
+
+_PLAYERS_UPSERT = """, fine AS (SELECT count(*) = 0 AS ok FROM (
+    SELECT 'not_null' FROM rpb WHERE player_id IS NULL OR name IS NULL OR ioc IS NULL
+    UNION ALL SELECT 'domain' FROM rpb WHERE hand IS NOT NULL AND hand NOT IN ('R', 'L', 'A', 'U')
+    UNION ALL SELECT 'length' FROM rpb WHERE length(rtrim(player_id)) > 15 OR length(rtrim(name)) > 255
+        OR length(rtrim(hand)) > 5 OR length(rtrim(ioc)) > 5
+    UNION ALL SELECT 'unique' FROM (SELECT player_id FROM rpb WHERE player_id IS NOT NULL GROUP BY player_id HAVING count(*) > 1)))"""
+
+REPLACE_BY_KEY_SQL = _with(_LOAD, feed_ctes("r", _resent_source([2016]), ["delivery_id"]), batch_ctes("r", ["season"])) + _PLAYERS_UPSERT + f"""
+SELECT * FROM players WHERE NOT (SELECT ok FROM fine) OR player_id NOT IN (SELECT player_id FROM rpb)
+UNION ALL SELECT {_PLAYER_COLS} FROM rpb WHERE (SELECT ok FROM fine)"""
+
+RELOAD_PLAYERS_CASCADE_SQL = _with(_LOAD, feed_ctes("r", _resent_source([2022]), ["delivery_id"]), batch_ctes("r", ["season"])) + _PLAYERS_UPSERT + """
+SELECT * FROM matches WHERE NOT (SELECT ok FROM fine)
+  OR (winner_id NOT IN (SELECT player_id FROM rpb) AND loser_id NOT IN (SELECT player_id FROM rpb))"""
+
+TABLE_APPEND_SQL = _with(season_tables_ctes("", f"SELECT * FROM match_rows WHERE {_SEASON_OF_FILE} BETWEEN 1991 AND 2022"),
+    feed_ctes("n", f"SELECT * FROM match_rows WHERE {_SEASON_OF_FILE} = 2023"), batch_ctes("n", ["season"])) + """,
+top AS (SELECT coalesce(max(ranking_id), 0) AS m FROM rankings)
+SELECT * FROM rankings
+UNION ALL SELECT CAST(top.m + row_number() OVER (ORDER BY season, tourney_id, player_id) AS BIGINT), season, tourney_id, player_id, rank, points
+FROM nrb, top WHERE season IN (SELECT season FROM naccepted)"""
+
+STREAM_SEASON_FILES_SQL = _with(feed_ctes("", _DELIVERED, ["delivery_id"]), batch_ctes("", ["season", "delivery_id"])) + f"""
+SELECT {_PLAYER_COLS} FROM (
+  SELECT p.*, row_number() OVER (PARTITION BY player_id ORDER BY f.delivered_at DESC, f.delivery_id DESC) AS rn
+  FROM pb p JOIN season_files f USING (delivery_id)
+  WHERE delivery_id IN (SELECT delivery_id FROM report WHERE bad_rows = 0 AND violations = 0)) WHERE rn = 1"""
+
+WAREHOUSE_CREATE_SQL = " UNION ALL ".join(
+    f"SELECT '{spec.name}' AS table_name, {i} AS position, '{c.name}' AS column_name, '{c.type}' AS data_type, {str(not c.required).upper()} AS nullable"
+    for spec in TABLES.values()
+    for i, c in enumerate(spec.columns, start=1)
+)
+
+WAREHOUSE_DROP_SQL = "SELECT CAST(NULL AS VARCHAR) AS table_name WHERE false"
+
 REFERENCE_SQL = {
+    "reload_resent_seasons": RELOAD_RESENT_SEASONS_SQL,
+    "replace_partition": REPLACE_PARTITION_SQL,
+    "replace_by_key": REPLACE_BY_KEY_SQL,
+    "reload_players_cascade": RELOAD_PLAYERS_CASCADE_SQL,
+    "table_append": TABLE_APPEND_SQL,
+    "stream_season_files": STREAM_SEASON_FILES_SQL,
+    "warehouse_create": WAREHOUSE_CREATE_SQL,
+    "warehouse_drop": WAREHOUSE_DROP_SQL,
     "match_details": MATCH_DETAILS_SQL,
     "match_details_as_of_season": MATCH_DETAILS_AS_OF_SEASON_SQL,
     "typed_match_scan": TYPED_MATCH_SCAN_SQL,
