@@ -21,6 +21,7 @@ from deuce.operators.reshape import unpivot_roles
 from deuce.operators.versions import attribute_runs
 from deuce.plans import analysis, deliveries, upkeep
 from deuce.plans.load import FeedBatches, apply_deliveries, load_seasons
+from deuce.operators.constraints import Column, TableSpec
 from deuce.plans.model import ROLES, STAT_NAMES, TABLES, player_batches, player_birth_years, season_birth_years, tournament_batches
 from deuce.plans.tables import SeasonTables
 from deuce.session import scratch_name, scratch_path
@@ -441,6 +442,48 @@ def sql_query_scan(spark: SparkSession, sf_dir: str, query: str = SEASON_SUMMARY
     return wh.sql(query)
 
 
+# A user-defined table added to the load: each player's serve totals per season.
+PLAYER_SEASON_SERVE = TableSpec(
+    name="player_season_serve",
+    columns=(
+        Column("season", "int", True),
+        Column("player_id", "string", True),
+        Column("matches", "bigint"),
+        Column("aces", "bigint"),
+        Column("double_faults", "bigint"),
+        Column("serve_points", "bigint"),
+        Column("first_serve_in", "bigint"),
+        Column("first_serve_won", "bigint"),
+    ),
+    key=("season", "player_id"),
+    max_length={"player_id": 15},
+    partition_by=("season",),
+)
+
+
+def player_season_serve(typed: DataFrame) -> DataFrame:
+    """Per season and player: matches played and serve totals, both roles."""
+    stats = ["aces", "double_faults", "serve_points", "first_serve_in", "first_serve_won"]
+    raw_names = dict((stored, raw) for raw, stored in STAT_NAMES)
+    roles = {tag: {"player_id": f"{prefix}id", **{s: f"{stat_prefix}{raw_names[s]}" for s in stats}} for tag, prefix, stat_prefix in ROLES}
+    rows = unpivot_roles(typed.dropDuplicates(), roles, keep=["season"], role_column=None)
+    return rows.groupBy("season", "player_id").agg(
+        F.count(F.lit(1)).alias("matches"), *[F.sum(F.bround(s, 0)).cast("bigint").alias(s) for s in stats]
+    )
+
+
+def custom_table_job(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Load all seasons, then run a user-defined table job over the accepted
+    seasons' typed rows; returns the table it stored."""
+    wh = new_warehouse(spark)
+    raw = match_rows(spark, sf_dir)
+    report = load_seasons(wh, raw)
+    feed_batches = FeedBatches(raw, by=["season"])
+    job = upkeep.TableJob(PLAYER_SEASON_SERVE, player_season_serve)
+    job.run(wh, feed_batches, report.filter(F.col("status") == "loaded").select("season"))
+    return wh.table("player_season_serve")
+
+
 def file_load_report(spark: SparkSession, sf_dir: str) -> DataFrame:
     return deliveries.file_load_report(manifest(spark, sf_dir), match_rows(spark, sf_dir), resent_rows(spark, sf_dir))
 
