@@ -9,7 +9,9 @@ from deuce.sources.feed import (
     quarantine_cells,
     read_raw_table,
     read_season_csv,
+    read_season_range_csv,
     scan_feed,
+    season_glob,
     season_from_file_name,
     season_range,
     spread,
@@ -25,7 +27,9 @@ __all__ = [
     "quarantine_cells",
     "read_raw_table",
     "read_season_csv",
+    "read_season_range_csv",
     "scan_feed",
+    "season_glob",
     "season_from_file_name",
     "season_range",
     "spread",

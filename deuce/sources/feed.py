@@ -49,15 +49,44 @@ def season_from_file_name(file_name: Column) -> Column:
 def read_season_csv(spark: SparkSession, paths: str | Sequence[str]) -> DataFrame:
     """Read headered season CSV files as text rows with their file name.
 
-    Every column stays text and columns are selected by header name, so files
-    whose columns come in another order still line up.  The empty field is
-    read as NULL; other missing-value tokens are handled by ``scan_feed``.
-    Files with different column orders must be read in separate calls and
-    combined with ``unionByName``, as one CSV read takes its layout from a
-    single header.
+    Every column stays text.  One CSV read binds all its files to a single
+    header, so files are first grouped by their header line (a light scan
+    that returns one row per distinct layout, a handful at most) and each
+    layout is read on its own, then combined by column name.  The empty
+    field is read as NULL; other missing-value tokens are handled by
+    ``scan_feed``.
     """
-    raw = spark.read.option("header", True).option("mode", "PERMISSIVE").csv(list(paths) if not isinstance(paths, str) else paths)
-    return raw.select(F.col("_metadata.file_name").alias("file_name"), *[F.col(c) for c in RAW_COLUMNS])
+    paths = [paths] if isinstance(paths, str) else list(paths)
+    lines = spark.read.text(paths).select(F.col("_metadata.file_path").alias("path"), "value")
+    is_header = F.col("value").contains("tourney_id") & F.col("value").contains("match_num") & F.col("value").contains("winner_id")
+    layouts = lines.filter(is_header).groupBy("value").agg(F.collect_set("path").alias("paths")).collect()
+    frames = []
+    for layout in layouts:
+        raw = spark.read.option("header", True).option("mode", "PERMISSIVE").csv(sorted(layout["paths"]))
+        frames.append(raw.select(F.col("_metadata.file_name").alias("file_name"), *[F.col(c) for c in RAW_COLUMNS]))
+    if not frames:
+        return spark.createDataFrame([], "file_name string, " + ", ".join(f"`{c}` string" for c in RAW_COLUMNS))
+    out = frames[0]
+    for f in frames[1:]:
+        out = out.unionByName(f)
+    return out
+
+
+def season_glob(folder: str, first: int, last: int, prefix: str = "matches_", suffix: str = ".csv") -> str:
+    """A path glob naming only the season files of [first, last].
+
+    Reading through it prunes at file listing, so seasons outside the range
+    are never opened.
+    """
+    seasons = ",".join(str(s) for s in range(first, last + 1))
+    return f"{folder.rstrip('/')}/{prefix}{{{seasons}}}{suffix}"
+
+
+def read_season_range_csv(spark: SparkSession, folder: str, first: int, last: int, prefix: str = "matches_") -> DataFrame:
+    """Raw text rows of the season CSV files of [first, last] only."""
+    if first > last:
+        return spark.createDataFrame([], "file_name string, " + ", ".join(f"`{c}` string" for c in RAW_COLUMNS))
+    return read_season_csv(spark, season_glob(folder, first, last, prefix))
 
 
 def read_raw_table(spark: SparkSession, path: str) -> DataFrame:
@@ -103,10 +132,7 @@ _CHECKED = [c for c in RAW_COLUMNS if c in INTEGER_COLUMNS or c in NUMERIC_COLUM
 
 def _failed_cells() -> Column:
     """Names of the cells of a raw row that cannot be typed."""
-    return F.filter(
-        F.array(*[F.when(_cell_fails(c, null_if_missing(F.col(c))), F.lit(c)) for c in _CHECKED]),
-        lambda x: x.isNotNull(),
-    )
+    return F.array_compact(F.array(*[F.when(_cell_fails(c, null_if_missing(F.col(c))), F.lit(c)) for c in _CHECKED]))
 
 
 def scan_feed(raw: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
@@ -126,14 +152,13 @@ def scan_feed(raw: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
         *[_typed_value(c, null_if_missing(F.col(c))).alias(c) for c in RAW_COLUMNS],
         *[null_if_missing(F.col(c)).isNotNull().alias(flag) for c, flag in present.items()],
     )
-    failed = F.filter(
+    failed = F.array_compact(
         F.array(
             *[
                 F.when((F.col(flag) | F.lit(c in INTEGER_COLUMNS)) & F.col(c).isNull(), F.lit(c))
                 for c, flag in present.items()
             ]
-        ),
-        lambda x: x.isNotNull(),
+        )
     )
     return typed.select("file_name", "season", *keep, *RAW_COLUMNS, failed.alias("_failed"))
 
