@@ -220,7 +220,7 @@ def role_long_appearances(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 
 def _all_seasons(spark: SparkSession, sf_dir: str) -> FeedBatches:
-    return FeedBatches(match_rows(spark, sf_dir), by=["season"])
+    return FeedBatches(match_rows(spark, sf_dir), by=["season"], persist=True, stage="memory")
 
 
 def _rule(spark: SparkSession, sf_dir: str, rule: str | None, table: str | None = None) -> DataFrame:

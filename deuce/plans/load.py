@@ -38,13 +38,16 @@ class FeedBatches:
 
     ``by`` names the columns that identify a batch; ``season`` is always
     one of them.  Columns of ``by`` other than season must be on the raw rows.
-    With ``stage`` the typed scan is checkpointed once, so the batches, the
-    checks and the report read it instead of re-typing the raw text; with
-    ``persist`` the four batches are also cached for a load that reads each
-    several times (lost cache blocks are recomputed from the checkpoint).
+    The typed scan is materialised once so the batches, the checks and the
+    report read it instead of re-typing the raw text: ``stage="table"`` (the
+    default when ``persist`` is set) writes it as a Parquet table in the
+    shared checkpoint folder, durable for loads that write; ``stage="memory"``
+    caches it on the executors for read-only analyses, lost blocks being
+    recomputed from the raw rows.  With ``persist`` the four batches are
+    also cached, as a load reads each several times.
     """
 
-    def __init__(self, raw: DataFrame, by: Sequence[str] = ("season",), persist: bool = False, stage: bool = False):
+    def __init__(self, raw: DataFrame, by: Sequence[str] = ("season",), persist: bool = False, stage: str | None = None):
         self.by = list(by)
         extra = [c for c in self.by if c != "season"]
         self.scanned = scan_feed(raw, keep=extra)
@@ -52,8 +55,11 @@ class FeedBatches:
         self.batches = {name: BATCH_BUILDERS[name](self.typed, self.by) for name in TABLE_ORDER}
         self._cached: list[DataFrame] = []
         self._summary: DataFrame | None = None
-        if stage or persist:
+        if stage == "memory":
+            self.scanned = self._cache(self.scanned)
+        elif stage or persist:
             self.scanned = self._stage(self.scanned)
+        if stage or persist:
             self.typed = typed_rows(self.scanned, keep=extra)
             self.batches = {name: BATCH_BUILDERS[name](self.typed, self.by) for name in TABLE_ORDER}
         if persist:

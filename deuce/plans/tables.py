@@ -24,7 +24,7 @@ class SeasonTables:
     """Tables of loading the seasons [first, last] of ``raw`` into an empty warehouse."""
 
     def __init__(self, raw: DataFrame, first: int = 1991, last: int = 2023):
-        self.feed = FeedBatches(season_range(raw, first, last), by=["season"], persist=True)
+        self.feed = FeedBatches(season_range(raw, first, last), by=["season"], persist=True, stage="memory")
 
     @cached_property
     def report(self) -> DataFrame:
