@@ -463,7 +463,7 @@ WAREHOUSE_CREATE_SQL = " UNION ALL ".join(
 
 WAREHOUSE_DROP_SQL = "SELECT CAST(NULL AS VARCHAR) AS table_name WHERE false"
 
-REFERENCE_SQL = {
+DUCKDB_SQL = {
     "reload_resent_seasons": RELOAD_RESENT_SEASONS_SQL,
     "replace_partition": REPLACE_PARTITION_SQL,
     "replace_by_key": REPLACE_BY_KEY_SQL,

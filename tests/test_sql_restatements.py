@@ -9,10 +9,10 @@ import os
 import pytest
 
 import deuce.plans.jobs as jobs
-from deuce.plans.duckdb_sql import REFERENCE_SQL
+from deuce.plans.duckdb_sql import DUCKDB_SQL
 from tests.compare import diff, duckdb_rows, normalise
 
-JOB_FOR = {name: getattr(jobs, name) for name in REFERENCE_SQL if hasattr(jobs, name)}
+JOB_FOR = {name: getattr(jobs, name) for name in DUCKDB_SQL if hasattr(jobs, name)}
 JOB_FOR["load_seasons"] = jobs.load_seasons_job
 
 ODD = [
@@ -25,14 +25,14 @@ ODD = [
 CASES = [(name, "sf0.001") for name in sorted(JOB_FOR)] + [(name, "odd") for name in ODD]
 
 
-def test_every_reference_statement_has_a_job():
-    assert set(REFERENCE_SQL) <= set(JOB_FOR)
+def test_every_statement_has_a_job():
+    assert set(DUCKDB_SQL) <= set(JOB_FOR)
 
 
 @pytest.mark.parametrize("name, folder", CASES)
-def test_job_matches_reference_sql(spark, data_dir, name, folder):
+def test_job_matches_duckdb_statement(spark, data_dir, name, folder):
     path = os.path.join(data_dir, folder)
     got = normalise(JOB_FOR[name](spark, path).collect())
-    want = normalise(duckdb_rows(REFERENCE_SQL[name], path))
+    want = normalise(duckdb_rows(DUCKDB_SQL[name], path))
     problems = diff(got, want)
     assert not problems, "\n".join(problems)
