@@ -463,6 +463,15 @@ WAREHOUSE_CREATE_SQL = " UNION ALL ".join(
 
 WAREHOUSE_DROP_SQL = "SELECT CAST(NULL AS VARCHAR) AS table_name WHERE false"
 
+_SERVE = ["aces", "double_faults", "serve_points", "first_serve_in", "first_serve_won"]
+_RAW_STAT = {stored: raw for raw, stored in STAT_NAMES}
+PLAYER_SEASON_SERVE_SQL = _with(_LOAD) + ", kept AS (SELECT DISTINCT * FROM typed WHERE season IN (SELECT season FROM accepted)), roles AS (" + " UNION ALL ".join(
+    f"SELECT season, {prefix}id AS player_id, " + ", ".join(f"{_q(sp + _RAW_STAT[s])} AS {s}" for s in _SERVE) + " FROM kept"
+    for _, prefix, sp in ROLES
+) + ")\nSELECT season, player_id, CAST(count(*) AS BIGINT) AS matches, " + ", ".join(
+    f"CAST(sum(round_even({s}, 0)) AS BIGINT) AS {s}" for s in _SERVE
+) + " FROM roles GROUP BY season, player_id"
+
 DUCKDB_SQL = {
     "reload_resent_seasons": RELOAD_RESENT_SEASONS_SQL,
     "replace_partition": REPLACE_PARTITION_SQL,
@@ -472,6 +481,7 @@ DUCKDB_SQL = {
     "stream_season_files": STREAM_SEASON_FILES_SQL,
     "warehouse_create": WAREHOUSE_CREATE_SQL,
     "warehouse_drop": WAREHOUSE_DROP_SQL,
+    "custom_table_job": PLAYER_SEASON_SERVE_SQL,
     "match_details": MATCH_DETAILS_SQL,
     "match_details_as_of_season": MATCH_DETAILS_AS_OF_SEASON_SQL,
     "typed_match_scan": TYPED_MATCH_SCAN_SQL,
