@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import tempfile
 import uuid
 
 from pyspark.sql import SparkSession
@@ -11,13 +12,18 @@ def checkpoint_root(spark: SparkSession) -> str:
     """The shared folder the cluster names for checkpoints.
 
     Jobs cut lineage and stage warehouse rewrites there, so it must be
-    visible to every executor (a distributed file system on a cluster).
+    visible to every executor (a distributed file system on a cluster).  Only
+    a session that runs within one machine may leave it unset; it gets a new
+    temporary folder.
     """
     found = spark.sparkContext.getCheckpointDir()
     if not found:
         found = spark.conf.get("spark.checkpoint.dir", None)
         if found:
             spark.sparkContext.setCheckpointDir(found)
+    if not found and spark.sparkContext.master.partition("[")[0] == "local":
+        spark.sparkContext.setCheckpointDir(tempfile.mkdtemp(prefix="checkpoints-"))
+        found = spark.sparkContext.getCheckpointDir()
     if not found:
         raise RuntimeError("spark.checkpoint.dir is not set; point it at a shared folder")
     return found.rstrip("/")
