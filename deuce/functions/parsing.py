@@ -9,31 +9,42 @@ NULL for NULL input and never raise, so one bad cell cannot fail a job.
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-DECIMAL_PATTERN = r"^[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)([eE][+-]?[0-9]+)?$"
-INTEGER_PATTERN = r"^[+-]?[0-9]+$"
-COMPACT_DATE_PATTERN = r"^[0-9]{8}$"
+# What a whole cell must look like.
+DECIMAL_PATTERN = r"[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)([eE][+-]?[0-9]+)?"
+INTEGER_PATTERN = r"[+-]?[0-9]+"
+COMPACT_DATE_PATTERN = r"[0-9]{8}"
+
+# Numbers beyond the range of the stored integer columns count as untypeable.
+LARGEST_NUMBER = 2**31 - 1
+
+
+def _whole(c: Column, pattern: str) -> Column:
+    """Whether all of the text matches, a final line break included."""
+    return c.rlike(rf"\A(?:{pattern})\z")
 
 
 def is_decimal_text(c: Column) -> Column:
-    return c.rlike(DECIMAL_PATTERN)
+    return _whole(c, DECIMAL_PATTERN)
 
 
 def is_integer_text(c: Column) -> Column:
-    return c.rlike(INTEGER_PATTERN)
+    return _whole(c, INTEGER_PATTERN)
 
 
 DECIMAL_CHARACTERS = "0123456789+-.eE"
 
 
 def parse_decimal(c: Column) -> Column:
-    """Decimal text ('12', '12.0', '90.6', '1e3') as a double; NULL otherwise.
+    """Decimal text ('12', '12.0', '90.6', '1e3') as a double; NULL for
+    other text and for numbers beyond ``LARGEST_NUMBER``.
 
     Text made only of digits, signs, points and exponent marks that also
     casts to a double is exactly the text matching ``DECIMAL_PATTERN``; the
     character test is cheaper than a regular expression per cell and rules
     out the words, spaces and suffixes a plain cast would accept.
     """
-    return F.when(F.translate(c, DECIMAL_CHARACTERS, "") == "", c.try_cast("double"))
+    value = F.when(F.translate(c, DECIMAL_CHARACTERS, "") == "", c.try_cast("double"))
+    return F.when(F.abs(value) <= LARGEST_NUMBER, value)
 
 
 def parse_integer(c: Column) -> Column:
@@ -43,7 +54,7 @@ def parse_integer(c: Column) -> Column:
 
 def parse_compact_date(c: Column) -> Column:
     """``yyyyMMdd`` text as a date; NULL for other text or impossible dates."""
-    return F.when(c.rlike(COMPACT_DATE_PATTERN), F.try_to_date(c, "yyyyMMdd"))
+    return F.when(_whole(c, COMPACT_DATE_PATTERN), F.try_to_date(c, "yyyyMMdd"))
 
 
 def round_to_int(c: Column) -> Column:

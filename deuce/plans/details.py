@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -42,6 +44,7 @@ def match_details(
     rankings: DataFrame,
     sort: bool = True,
     players_by_season: bool = False,
+    columns: Sequence[str] = DETAIL_COLUMNS,
 ) -> DataFrame:
     """Join matches to their tournament (inner), both players (inner) and
     both players' rankings at the tournament (left): 42 columns.
@@ -52,14 +55,21 @@ def match_details(
     own season.  With ``sort`` rows are ordered by tourney_date (NULLs last),
     match_num, then tourney_id and season to settle ties.  Analyses that do
     not need the order should pass ``sort=False`` and skip the global sort.
+
+    Only the tables that ``columns`` come from are joined: a stored match
+    always has its tournament and players, and at most one ranking a role, so
+    leaving a join out changes no row.
     """
+    wanted = {*columns, *(("tourney_date",) if sort else ())}
     t = tournaments.select("tourney_id", "tourney_name", "tourney_level", "tourney_date", "surface", "draw_size")
-    joined = matches.join(t, "tourney_id", "inner")
+    joined = matches.join(t, "tourney_id", "inner") if wanted & set(t.columns) else matches
     for tag, _, _ in ROLES:
         keys = [f"{tag}_id", "season"] if players_by_season else [f"{tag}_id"]
-        joined = joined.join(_role_players(players, tag, players_by_season), keys, "inner")
+        if wanted & {f"{tag}_{field}" for field, _ in PLAYER_FIELDS}:
+            joined = joined.join(_role_players(players, tag, players_by_season), keys, "inner")
     for tag, _, _ in ROLES:
-        joined = joined.join(_role_rankings(rankings, tag), [f"{tag}_id", "tourney_id", "season"], "left")
+        if wanted & {f"{tag}_rank", f"{tag}_points"}:
+            joined = joined.join(_role_rankings(rankings, tag), [f"{tag}_id", "tourney_id", "season"], "left")
     if sort:
         joined = joined.orderBy(F.asc_nulls_last("tourney_date"), F.asc("match_num"), F.asc("tourney_id"), F.asc("season"))
-    return joined.select(*DETAIL_COLUMNS)
+    return joined.select(*columns)

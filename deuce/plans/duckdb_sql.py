@@ -13,14 +13,14 @@ from __future__ import annotations
 from collections.abc import Sequence
 
 from deuce.functions.missing import MISSING_TOKENS
-from deuce.functions.parsing import DECIMAL_PATTERN, INTEGER_PATTERN
+from deuce.functions.parsing import DECIMAL_PATTERN, INTEGER_PATTERN, LARGEST_NUMBER
 from deuce.plans.details import DETAIL_COLUMNS
 from deuce.plans.model import ROLES, STAT_NAMES, TABLES
 from deuce.sources.feed import DATE_COLUMN, INTEGER_COLUMNS, NUMERIC_COLUMNS, RAW_COLUMNS
 
 _TOKENS = ", ".join("'" + t.replace("'", "''") + "'" for t in MISSING_TOKENS)
-_DEC = DECIMAL_PATTERN.strip("^$")
-_INT = INTEGER_PATTERN.strip("^$")
+_DEC = DECIMAL_PATTERN
+_INT = INTEGER_PATTERN
 _STATS = [f"{tag}_{stored}" for tag, _, _ in ROLES for _, stored in STAT_NAMES]
 _NUMERIC_DETAILS = [c for c in DETAIL_COLUMNS if c not in (
     "tourney_name", "tourney_level", "tourney_date", "surface", "winner_name", "winner_hand", "winner_ioc",
@@ -36,7 +36,8 @@ def _typed(c: str) -> str:
     if c in INTEGER_COLUMNS:
         return f"CASE WHEN regexp_full_match({_q(c)}, '{_INT}') THEN TRY_CAST({_q(c)} AS INTEGER) END"
     if c in NUMERIC_COLUMNS:
-        return f"CASE WHEN regexp_full_match({_q(c)}, '{_DEC}') THEN TRY_CAST({_q(c)} AS DOUBLE) END"
+        number = f"TRY_CAST({_q(c)} AS DOUBLE)"
+        return f"CASE WHEN regexp_full_match({_q(c)}, '{_DEC}') AND abs({number}) <= {LARGEST_NUMBER} THEN {number} END"
     if c == DATE_COLUMN:
         return f"CASE WHEN regexp_full_match({_q(c)}, '[0-9]{{8}}') THEN CAST(TRY_STRPTIME({_q(c)}, '%Y%m%d') AS DATE) END"
     return _q(c)
@@ -46,7 +47,7 @@ def _fails(c: str) -> str | None:
     if c in INTEGER_COLUMNS:
         return f"({_q(c)} IS NULL OR NOT regexp_full_match({_q(c)}, '{_INT}') OR TRY_CAST({_q(c)} AS INTEGER) IS NULL)"
     if c in NUMERIC_COLUMNS:
-        return f"({_q(c)} IS NOT NULL AND NOT regexp_full_match({_q(c)}, '{_DEC}'))"
+        return f"({_q(c)} IS NOT NULL AND ({_typed(c)}) IS NULL)"
     if c == DATE_COLUMN:
         return f"({_q(c)} IS NOT NULL AND (NOT regexp_full_match({_q(c)}, '[0-9]{{8}}') OR TRY_STRPTIME({_q(c)}, '%Y%m%d') IS NULL))"
     return None

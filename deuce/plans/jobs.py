@@ -19,12 +19,13 @@ from deuce.operators.distribution import auto_bins, long_values
 from deuce.operators.regression import ols_fit, regression_line, scatter_counts
 from deuce.operators.reshape import unpivot_roles
 from deuce.operators.versions import attribute_runs
-from deuce.plans import analysis, deliveries, upkeep
+from deuce.plans import analysis, deliveries, records, upkeep
+from deuce.plans.details import match_details as join_details
 from deuce.plans.load import FeedBatches, apply_deliveries, load_seasons
 from deuce.operators.constraints import Column, TableSpec
 from deuce.plans.model import ROLES, STAT_NAMES, TABLES, player_batches, player_birth_years, season_birth_years, tournament_batches
 from deuce.plans.tables import SeasonTables
-from deuce.session import scratch_name, scratch_path
+from deuce.session import scratch_name, scratch_path, stage_table
 from deuce.sources import feed
 from deuce.warehouse.store import Warehouse, WriteStopped
 
@@ -81,7 +82,13 @@ def match_details_as_of_season(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 
 def _details(spark: SparkSession, sf_dir: str) -> DataFrame:
-    return season_tables(spark, sf_dir).details(sort=False)
+    return stage_table(season_tables(spark, sf_dir).details(sort=False), "details")
+
+
+def _role_details(spark: SparkSession, sf_dir: str, fields: Sequence[str], keep: Sequence[str] = ()) -> DataFrame:
+    """Just the named columns of the analysis table, ``fields`` for both roles."""
+    columns = [*keep, *[f"{tag}_{f}" for tag in analysis.ROLE_TAGS for f in fields]]
+    return season_tables(spark, sf_dir).details(sort=False, columns=columns)
 
 
 def profile_match_details(spark: SparkSession, sf_dir: str) -> DataFrame:
@@ -127,7 +134,7 @@ def correlation_by_season(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 
 def _height_aces(spark: SparkSession, sf_dir: str, keep: Sequence[str] = ("season",)) -> DataFrame:
-    return analysis.height_aces(_details(spark, sf_dir), keep=keep)
+    return stage_table(analysis.height_aces(_role_details(spark, sf_dir, ["height", "aces"], keep), keep=keep), "height-aces")
 
 
 def height_vs_aces_fits(spark: SparkSession, sf_dir: str) -> DataFrame:
@@ -157,7 +164,7 @@ def height_vs_aces_by_surface(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 
 def _first_serve(spark: SparkSession, sf_dir: str) -> DataFrame:
-    return analysis.first_serve(_details(spark, sf_dir))
+    return stage_table(analysis.first_serve(_role_details(spark, sf_dir, analysis.FIRST_SERVE)), "first-serves")
 
 
 def first_serve_fit(spark: SparkSession, sf_dir: str) -> DataFrame:
@@ -220,7 +227,7 @@ def role_long_appearances(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 
 def _all_seasons(spark: SparkSession, sf_dir: str) -> FeedBatches:
-    return FeedBatches(match_rows(spark, sf_dir), by=["season"], persist=True, stage="memory")
+    return FeedBatches(match_rows(spark, sf_dir), by=["season"], stage=True)
 
 
 def _rule(spark: SparkSession, sf_dir: str, rule: str | None, table: str | None = None) -> DataFrame:
@@ -274,8 +281,12 @@ def events_outside_season(spark: SparkSession, sf_dir: str) -> DataFrame:
     batches = tournament_batches(typed_match_scan(spark, sf_dir))
     files = batches.groupBy("tourney_id").agg(F.countDistinct("season").cast("bigint").alias("files"))
     outside = batches.filter(F.col("tourney_date").isNotNull() & (F.year("tourney_date") != F.col("season")))
-    return outside.select("season", "tourney_id", "tourney_date").distinct().join(files, "tourney_id").select(
-        "season", "tourney_id", "tourney_date", "files"
+    files = files.withColumnRenamed("tourney_id", "counted_id")
+    return (
+        outside.select("season", "tourney_id", "tourney_date")
+        .distinct()
+        .join(files, F.col("tourney_id").eqNullSafe(F.col("counted_id")))
+        .select("season", "tourney_id", "tourney_date", "files")
     )
 
 
@@ -316,6 +327,32 @@ def assign_surrogate_keys(spark: SparkSession, sf_dir: str, start_after: int = 0
     return assign_consecutive_ids(rows, ["season", "tourney_id", "match_num"], "match_id", start_after)
 
 
+# -- records over the stored tables ---------------------------------------------------
+
+
+def head_to_head(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Matches won each way by every pair of players, per surface and in total."""
+    tables = season_tables(spark, sf_dir)
+    return records.head_to_head(tables.fact_rows("matches"), tables.tournaments, tables.players)
+
+
+def ranking_trajectories(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Each player's rank and points from tournament to tournament."""
+    tables = season_tables(spark, sf_dir)
+    return records.ranking_trajectories(tables.fact_rows("rankings"), tables.tournaments)
+
+
+def player_careers(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Career record of every player."""
+    tables = season_tables(spark, sf_dir)
+    return records.player_careers(tables.fact_rows("matches"), tables.fact_rows("rankings"), tables.tournaments, tables.players)
+
+
+def surface_speed_by_season(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Court speed: aces and first-serve points won per service point."""
+    return records.surface_speed(_role_details(spark, sf_dir, ["aces", "first_serve_won", "serve_points"], ["season", "surface"]))
+
+
 # -- warehouse jobs ------------------------------------------------------------------
 
 
@@ -346,13 +383,29 @@ def _resent_deliveries(spark: SparkSession, sf_dir: str) -> DataFrame:
     return manifest(spark, sf_dir).filter(F.col("batch") == RESENT)
 
 
-def reload_resent_seasons(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Load all seasons, then apply the re-sent files in arrival order."""
+def current_warehouse(spark: SparkSession, sf_dir: str) -> Warehouse:
+    """A warehouse of all seasons with the re-sent files applied in arrival order."""
     wh = loaded_warehouse(spark, sf_dir)
     resent = _resent_deliveries(spark, sf_dir)
     rows = deliveries.delivered_rows(resent, match_rows(spark, sf_dir), resent_rows(spark, sf_dir))
     apply_deliveries(wh, rows, resent)
-    return wh.table("matches")
+    return wh
+
+
+def reload_resent_seasons(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Load all seasons, then apply the re-sent files in arrival order."""
+    return current_warehouse(spark, sf_dir).table("matches")
+
+
+def stored_details(warehouse: Warehouse, sort: bool = True) -> DataFrame:
+    """The analysis table of what a warehouse holds now; all analyses take it."""
+    names = ("matches", "tournaments", "players", "rankings")
+    return join_details(*[warehouse.table(n) for n in names], sort=sort)
+
+
+def analyze_warehouse(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """The analysis table from the stored warehouse after the re-sent files."""
+    return stored_details(current_warehouse(spark, sf_dir))
 
 
 def _players_batch_of(spark: SparkSession, sf_dir: str, season: int) -> DataFrame:
@@ -436,10 +489,7 @@ GROUP BY m.season
 
 def sql_query_scan(spark: SparkSession, sf_dir: str, query: str = SEASON_SUMMARY_SQL) -> DataFrame:
     """Run SQL against a warehouse loaded with all seasons and the re-sent files."""
-    wh = loaded_warehouse(spark, sf_dir)
-    resent = _resent_deliveries(spark, sf_dir)
-    apply_deliveries(wh, deliveries.delivered_rows(resent, match_rows(spark, sf_dir), resent_rows(spark, sf_dir)), resent)
-    return wh.sql(query)
+    return current_warehouse(spark, sf_dir).sql(query)
 
 
 # A user-defined table added to the load: each player's serve totals per season.

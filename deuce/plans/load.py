@@ -21,7 +21,7 @@ from pyspark.sql import functions as F
 from deuce.operators.constraints import check_foreign_key, rule_summary
 from deuce.operators.dedup import latest_per_key
 from deuce.plans.model import BATCH_BUILDERS, DIMENSIONS, FACTS, TABLES
-from deuce.session import scratch_path
+from deuce.session import stage_table
 from deuce.sources.feed import scan_feed, season_range, typed_rows
 from deuce.warehouse.store import Warehouse
 
@@ -38,41 +38,26 @@ class FeedBatches:
 
     ``by`` names the columns that identify a batch; ``season`` is always
     one of them.  Columns of ``by`` other than season must be on the raw rows.
-    The typed scan is materialised once so the batches, the checks and the
-    report read it instead of re-typing the raw text: ``stage="table"`` (the
-    default when ``persist`` is set) writes it as a Parquet table in the
-    shared checkpoint folder, durable for loads that write; ``stage="memory"``
-    caches it on the executors for read-only analyses, lost blocks being
-    recomputed from the raw rows.  With ``persist`` the four batches are
-    also cached, as a load reads each several times.
+    With ``stage`` the typed scan is written once as a Parquet table under
+    the shared checkpoint folder, at a path of its own, so the batches, the
+    checks and the report read it instead of typing the text again, and a
+    feed that changes later is read afresh.  ``persist``, for loads, also
+    caches the four batches until ``release``.
     """
 
-    def __init__(self, raw: DataFrame, by: Sequence[str] = ("season",), persist: bool = False, stage: str | None = None):
+    def __init__(self, raw: DataFrame, by: Sequence[str] = ("season",), persist: bool = False, stage: bool = False):
         self.by = list(by)
         extra = [c for c in self.by if c != "season"]
         self.scanned = scan_feed(raw, keep=extra)
+        if stage or persist:
+            self.scanned = stage_table(self.scanned, "typed")
         self.typed = typed_rows(self.scanned, keep=extra)
         self.batches = {name: BATCH_BUILDERS[name](self.typed, self.by) for name in TABLE_ORDER}
         self._cached: list[DataFrame] = []
         self._summary: DataFrame | None = None
-        if stage == "memory":
-            self.scanned = self._cache(self.scanned)
-        elif stage or persist:
-            self.scanned = self._stage(self.scanned)
-        if stage or persist:
-            self.typed = typed_rows(self.scanned, keep=extra)
-            self.batches = {name: BATCH_BUILDERS[name](self.typed, self.by) for name in TABLE_ORDER}
         if persist:
             self.batches = {name: self._cache(df) for name, df in self.batches.items()}
 
-    def _stage(self, df: DataFrame) -> DataFrame:
-        """Write the typed scan as a Parquet table in the shared checkpoint
-        folder and read it back: lineage is cut, and later reads prune
-        columns and push filters into the scan."""
-        path = scratch_path(df.sparkSession, "typed")
-        df.write.parquet(path)
-        return df.sparkSession.read.parquet(path)
-
     def _cache(self, df: DataFrame) -> DataFrame:
         df = df.persist(StorageLevel.MEMORY_AND_DISK)
         self._cached.append(df)

@@ -8,13 +8,14 @@ same rows.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
 from functools import cached_property
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from deuce.operators.keys import assign_consecutive_ids
-from deuce.plans.details import match_details
+from deuce.plans.details import DETAIL_COLUMNS, match_details
 from deuce.plans.load import FeedBatches, winning_rows
 from deuce.plans.model import TABLES
 from deuce.sources.feed import season_range
@@ -24,7 +25,7 @@ class SeasonTables:
     """Tables of loading the seasons [first, last] of ``raw`` into an empty warehouse."""
 
     def __init__(self, raw: DataFrame, first: int = 1991, last: int = 2023):
-        self.feed = FeedBatches(season_range(raw, first, last), by=["season"], persist=True, stage="memory")
+        self.feed = FeedBatches(season_range(raw, first, last), by=["season"], stage=True)
 
     @cached_property
     def report(self) -> DataFrame:
@@ -62,7 +63,7 @@ class SeasonTables:
         batch = self.feed.batches["players"].join(F.broadcast(self.accepted), "season", "left_semi")
         return TABLES["players"].conform(batch, keep=["season"])
 
-    def details(self, sort: bool = True, as_of_season: bool = False) -> DataFrame:
+    def details(self, sort: bool = True, as_of_season: bool = False, columns: Sequence[str] = DETAIL_COLUMNS) -> DataFrame:
         players = self.player_season_rows() if as_of_season else self.players
         return match_details(
             self.fact_rows("matches"),
@@ -71,4 +72,5 @@ class SeasonTables:
             self.fact_rows("rankings"),
             sort=sort,
             players_by_season=as_of_season,
+            columns=columns,
         )

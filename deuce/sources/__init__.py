@@ -14,7 +14,6 @@ from deuce.sources.feed import (
     season_glob,
     season_from_file_name,
     season_range,
-    spread,
     typed_rows,
 )
 
@@ -32,6 +31,5 @@ __all__ = [
     "season_glob",
     "season_from_file_name",
     "season_range",
-    "spread",
     "typed_rows",
 ]

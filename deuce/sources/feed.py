@@ -15,7 +15,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from deuce.functions.missing import MISSING_TOKENS, null_if_missing
-from deuce.functions.parsing import is_decimal_text, is_integer_text, parse_compact_date, parse_decimal, parse_integer
+from deuce.functions.parsing import parse_compact_date, parse_decimal, parse_integer
 
 # The 49 columns of a season file, in file order.
 RAW_COLUMNS = [
@@ -50,16 +50,21 @@ def read_season_csv(spark: SparkSession, paths: str | Sequence[str]) -> DataFram
     """Read headered season CSV files as text rows with their file name.
 
     Every column stays text.  One CSV read binds all its files to a single
-    header, so files are first grouped by their header line (a light scan
-    that returns one row per distinct layout, a handful at most) and each
-    layout is read on its own, then combined by column name.  The empty
+    header, so files are first grouped by their header line (a scan that
+    returns one row per distinct layout, a handful at most) and each layout
+    is read on its own, then combined by column name.  A file without a
+    header line raises ValueError.  The empty
     field is read as NULL; other missing-value tokens are handled by
     ``scan_feed``.
     """
     paths = [paths] if isinstance(paths, str) else list(paths)
     lines = spark.read.text(paths).select(F.col("_metadata.file_path").alias("path"), "value")
     is_header = F.col("value").contains("tourney_id") & F.col("value").contains("match_num") & F.col("value").contains("winner_id")
-    layouts = lines.filter(is_header).groupBy("value").agg(F.collect_set("path").alias("paths")).collect()
+    headers = lines.groupBy("path").agg(F.min(F.when(is_header, F.col("value"))).alias("value"))
+    layouts = headers.groupBy("value").agg(F.collect_set("path").alias("paths")).collect()
+    unknown = sorted(p for layout in layouts if layout["value"] is None for p in layout["paths"])
+    if unknown:
+        raise ValueError(f"no season file header in {', '.join(unknown)}")
     frames = []
     for layout in layouts:
         raw = spark.read.option("header", True).option("mode", "PERMISSIVE").csv(sorted(layout["paths"]))
@@ -91,20 +96,7 @@ def read_season_range_csv(spark: SparkSession, folder: str, first: int, last: in
 
 def read_raw_table(spark: SparkSession, path: str) -> DataFrame:
     """Read raw season-file rows stored as a Parquet table of text columns."""
-    return spread(spark.read.parquet(path))
-
-
-def spread(df: DataFrame) -> DataFrame:
-    """Give a read at least as many partitions as the cluster has cores.
-
-    Large inputs split into many partitions on their own and pass through
-    untouched; a small input stored as one row group would otherwise be
-    typed by a single task.
-    """
-    cores = df.sparkSession.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() < cores:
-        return df.repartition(cores)
-    return df
+    return spark.read.parquet(path)
 
 
 def _typed_value(name: str, cell: Column) -> Column:
@@ -117,22 +109,19 @@ def _typed_value(name: str, cell: Column) -> Column:
     return cell
 
 
-def _cell_fails(name: str, cell: Column) -> Column:
-    if name in INTEGER_COLUMNS:
-        return cell.isNull() | ~is_integer_text(cell) | parse_integer(cell).isNull()
-    if name in NUMERIC_COLUMNS:
-        return cell.isNotNull() & ~is_decimal_text(cell)
-    if name == DATE_COLUMN:
-        return cell.isNotNull() & parse_compact_date(cell).isNull()
-    return F.lit(False)
-
-
 _CHECKED = [c for c in RAW_COLUMNS if c in INTEGER_COLUMNS or c in NUMERIC_COLUMNS or c == DATE_COLUMN]
 
 
-def _failed_cells() -> Column:
-    """Names of the cells of a raw row that cannot be typed."""
-    return F.array_compact(F.array(*[F.when(_cell_fails(c, null_if_missing(F.col(c))), F.lit(c)) for c in _CHECKED]))
+def _failed_cells(present: dict[str, Column], typed: dict[str, Column]) -> Column:
+    """Names of the cells of a row that cannot be typed.
+
+    A checked cell fails when it holds a value but its typed value is NULL;
+    match_num also fails when missing.  Every job that sets rows aside or
+    lists them uses this one rule.
+    """
+    return F.array_compact(
+        F.array(*[F.when((present[c] | F.lit(c in INTEGER_COLUMNS)) & typed[c].isNull(), F.lit(c)) for c in _CHECKED])
+    )
 
 
 def scan_feed(raw: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
@@ -140,9 +129,7 @@ def scan_feed(raw: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
 
     Returns ``file_name``, ``season``, the ``keep`` columns, the typed columns
     under their raw names and ``_failed``, the names of the cells that cannot
-    be typed (empty for a good row).  Each cell is parsed once: a checked
-    cell fails when it holds a value but its typed value is NULL (match_num
-    also fails when missing).
+    be typed (empty for a good row).  Each cell is parsed once.
     """
     present = {c: f"_has_{i}" for i, c in enumerate(_CHECKED)}
     typed = raw.select(
@@ -152,14 +139,7 @@ def scan_feed(raw: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
         *[_typed_value(c, null_if_missing(F.col(c))).alias(c) for c in RAW_COLUMNS],
         *[null_if_missing(F.col(c)).isNotNull().alias(flag) for c, flag in present.items()],
     )
-    failed = F.array_compact(
-        F.array(
-            *[
-                F.when((F.col(flag) | F.lit(c in INTEGER_COLUMNS)) & F.col(c).isNull(), F.lit(c))
-                for c, flag in present.items()
-            ]
-        )
-    )
+    failed = _failed_cells({c: F.col(flag) for c, flag in present.items()}, {c: F.col(c) for c in _CHECKED})
     return typed.select("file_name", "season", *keep, *RAW_COLUMNS, failed.alias("_failed"))
 
 
@@ -175,7 +155,9 @@ def quarantine_cells(raw: DataFrame) -> DataFrame:
     match_num, column_name and value, the raw text of the failing cell.  A
     repeated raw row gives repeated output rows.
     """
-    flagged = raw.select("*", _failed_cells().alias("_failed")).filter(F.size("_failed") > 0)
+    cells = {c: null_if_missing(F.col(c)) for c in _CHECKED}
+    failed = _failed_cells({c: v.isNotNull() for c, v in cells.items()}, {c: _typed_value(c, v) for c, v in cells.items()})
+    flagged = raw.select("*", failed.alias("_failed")).filter(F.size("_failed") > 0)
     raw_text = F.create_map(*[x for c in _CHECKED for x in (F.lit(c), F.col(c))])
     return flagged.select(
         "file_name",

@@ -11,13 +11,13 @@ import os
 import pytest
 from pyspark.sql import functions as F
 
-from deuce.plans import jobs
+from deuce.plans import jobs, records
 from deuce.plans.load import apply_deliveries, load_seasons
 from deuce.plans.model import TABLES
 from deuce.plans.tables import SeasonTables
 from deuce.plans.upkeep import reload_players
-from deuce.session import scratch_name, scratch_path
-from deuce.sources.feed import RAW_COLUMNS
+from deuce.session import scratch_name, scratch_path, stage_table
+from deuce.sources.feed import RAW_COLUMNS, quarantine_cells, read_season_csv, scan_feed, typed_rows
 from deuce.warehouse import Warehouse, WriteStopped
 from deuce.plans.analysis import height_aces
 from deuce.operators import ols_fit
@@ -135,3 +135,87 @@ def test_restart_after_stop_equals_one_run(spark, data_dir, stop_after):
     for table in ("matches", "rankings"):
         ids = [r[0] for r in wh.table(table).select(TABLES[table].id_column).collect()]
         assert len(ids) == len(set(ids))
+
+
+def _feed_with(spark, **cells):
+    """The made-up case with some cells of the 2002 file's first match replaced."""
+    here = (F.col("file_name") == "matches_2002.csv") & (F.col("match_num") == "1")
+    return _raw_case(spark).withColumns({c: F.when(here, F.lit(v)).otherwise(F.col(c)) for c, v in cells.items()})
+
+
+@pytest.mark.parametrize("value", ["99999999999", "90\n", " 90", "1e400"])
+def test_untypeable_number_is_listed_and_rejects_its_season_alone(spark, value):
+    raw = _feed_with(spark, minutes=value)
+    listed = quarantine_cells(raw).collect()
+    assert [(r["season"], r["column_name"], r["value"]) for r in listed] == [(2002, "minutes", value)]
+    assert typed_rows(scan_feed(raw)).count() == len(CASE) - 1
+    report = {r["season"]: r["status"] for r in load_seasons(_warehouse(spark), raw).collect()}
+    assert report == {2001: "loaded", 2002: "rejected"}
+
+
+def test_upsert_that_dies_part_way_keeps_all_rows(spark):
+    wh = _warehouse(spark)
+    load_seasons(wh, _raw_case(spark))
+    before = sorted(wh.table("players").collect())
+    batch = wh.table("players").where("player_id = '1'").withColumn("name", F.lit("New Name"))
+    broken = batch.withColumn("name", F.when(F.rand() >= 0, F.raise_error(F.lit("task lost"))).cast("string"))
+    with pytest.raises(Exception, match="task lost"):
+        wh.replace_by_key("players", broken)
+    assert sorted(wh.table("players").collect()) == before
+    wh.replace_by_key("players", batch)
+    wh.create()
+    names = {r["player_id"]: r["name"] for r in wh.table("players").collect()}
+    assert len(names) == len(before) and names["1"] == "New Name" and names["2"] == "Player 2"
+
+
+def test_replaced_feed_is_read_again_in_one_session(spark, tmp_path):
+    path = str(tmp_path / "match_rows.parquet")
+    raw = _raw_case(spark)
+    raw.write.parquet(path)
+    assert jobs.build_players(spark, str(tmp_path)).count() == 5
+    raw.filter(F.col("file_name") == "matches_2001.csv").write.mode("overwrite").parquet(path)
+    assert jobs.build_players(spark, str(tmp_path)).count() == 3
+
+
+def test_stored_tables_give_the_feeds_analysis(spark):
+    raw = _raw_case(spark)
+    wh = _warehouse(spark)
+    load_seasons(wh, raw)
+    stored = jobs.stored_details(wh)
+    assert sorted(map(str, stored.collect())) == sorted(map(str, SeasonTables(raw).details().collect()))
+    fits = {(r["season"], r["type"]): r["slope"] for r in ols_fit(height_aces(stored), "height", "aces", ["season", "type"]).collect()}
+    assert fits[2002, "winner"] == pytest.approx(0.6)
+
+
+def test_records_on_the_hand_computed_case(spark):
+    tables = SeasonTables(_raw_case(spark))
+    matches, rankings = stage_table(tables.fact_rows("matches"), "m"), stage_table(tables.fact_rows("rankings"), "r")
+    tournaments, players = stage_table(tables.tournaments, "t"), stage_table(tables.players, "p")
+    again = matches.where("season = 2001").withColumn("season", F.lit(2002))
+    careers = {r["player_id"]: r for r in records.player_careers(matches.unionByName(again), rankings, tournaments, players).collect()}
+    assert {p: (r["wins"], r["losses"]) for p, r in careers.items()} == {"1": (2, 0), "2": (1, 1), "3": (0, 1), "4": (1, 1), "5": (0, 1)}
+    assert (careers["2"]["best_rank"], str(careers["2"]["best_rank_date"])) == (20.0, "2002-01-05")
+    assert careers["3"]["best_rank"] is None
+    pairs = {(r["player_a"], r["player_b"]): (r["a_wins"], r["b_wins_total"]) for r in records.head_to_head(matches.unionByName(again), tournaments, players).collect()}
+    assert pairs == {("1", "2"): (1, 0), ("1", "3"): (1, 0), ("2", "4"): (1, 0), ("4", "5"): (1, 0)}
+    steps = {(r["player_id"], r["step"]): r["rank_change"] for r in records.ranking_trajectories(rankings, tournaments).collect()}
+    assert steps[("2", 1)] is None and steps[("2", 2)] == -20.0 and len(steps) == 6
+
+
+def test_surface_speed_is_a_ratio_of_sums(spark):
+    columns = "season int, surface string, winner_aces int, winner_first_serve_won int, winner_serve_points int, loser_aces int, loser_first_serve_won int, loser_serve_points int"
+    rows = [(2001, " Hard", 5, 30, 60, 1, 20, 40), (2001, "hard", 2, 10, 20, None, 1, 1), (2001, "Clay", 0, 0, 0, None, None, None)]
+    found = {r["surface"]: tuple(r)[2:] for r in records.surface_speed(spark.createDataFrame(rows, columns)).collect()}
+    assert found == {"hard": (3, 120, 8 / 120, 60 / 120), "clay": (1, 0, None, None)}
+
+
+def test_csv_without_a_header_is_refused_by_name(spark, tmp_path):
+    (tmp_path / "matches_2001.csv").write_text("a,b,c\n1,2,3\n")
+    with pytest.raises(ValueError, match="matches_2001.csv"):
+        read_season_csv(spark, str(tmp_path / "*.csv"))
+
+
+def test_events_outside_season_keep_missing_ids(spark, tmp_path):
+    _feed_with(spark, tourney_date=F.lit("20011230"), tourney_id=F.lit("NA")).write.parquet(str(tmp_path / "match_rows.parquet"))
+    found = jobs.events_outside_season(spark, str(tmp_path)).collect()
+    assert [(r["season"], r["tourney_id"], str(r["tourney_date"]), r["files"]) for r in found] == [(2002, None, "2001-12-30", 1)]
