@@ -13,7 +13,7 @@ from deuce.llm.secret_scan import secret_spans
 from deuce.llm.simhash import near_duplicates
 from deuce.llm.staging import staged
 from deuce.llm.topk import exact_top_k, scaled_components, usable
-from deuce.llm.toxicity import ToxicityModel, toxicity, train_toxicity
+from deuce.llm.toxicity import ToxicityModel, labelled_sample, toxicity, train_toxicity
 from deuce.llm.urls import judge_urls
 from deuce.llm.vectors import near_vectors
 
@@ -96,7 +96,7 @@ def trained_toxicity(spark: SparkSession, folder: str) -> ToxicityModel:
     """The model learned from labelled documents outside the held-out third."""
     labels = table(spark, folder, "labels").select("doc_id", "toxic").where(id_bucket(3) != 1)
     docs = table(spark, folder, "documents").select("doc_id", "text")
-    return train_toxicity(docs.join(labels, "doc_id"))
+    return train_toxicity(labelled_sample(docs, labels))
 
 
 def toxicity_scores(spark: SparkSession, folder: str) -> DataFrame:

@@ -18,6 +18,8 @@ import pandas as pd
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from deuce.llm.staging import staged
+
 SENTENCE = re.compile(r"[^.!?\n]+")
 WORD = re.compile(r"[^\W\d_]+")
 STEMS = (3, 4, 5)
@@ -110,6 +112,22 @@ def _evidence(toxic: int, clean: int) -> Column:
     return sum((F.when((seen > 0) & (due > 0), seen * F.log(seen / due)).otherwise(0.0) for seen, due in cells), F.lit(0.0))
 
 
+def labelled_sample(
+    docs: DataFrame, labels: DataFrame, id_col: str = "doc_id", label_col: str = "toxic", max_documents: int = 20_000
+) -> DataFrame:
+    """The documents of at most ``max_documents`` labels of 0 or 1, the first by the hash of their id.
+
+    The bound lets the labels go to the texts, so no text is shuffled.
+    """
+    first = (
+        labels.where(F.col(label_col).isin(0, 1))
+        .select(id_col, label_col)
+        .orderBy(F.xxhash64(id_col), id_col)
+        .limit(max_documents)
+    )
+    return staged(docs.join(F.broadcast(first), id_col), "labelled")
+
+
 def train_toxicity(
     labelled: DataFrame, text_col: str = "text", label_col: str = "toxic", id_col: str = "doc_id",
     max_documents: int = 20_000, max_features: int = 300, min_documents: int = 3,
