@@ -29,7 +29,8 @@ def drop_near_duplicates(spark: SparkSession, docs: DataFrame, folder: str) -> D
     """Keep one document of each group of near-duplicates, that with the smallest id."""
     groups = near_duplicates(docs, shingle_words=3, max_distance=2)
     kept = staged(groups.where("doc_id = component_id").select("doc_id").distinct(), "kept")
-    return docs.join(kept, "doc_id", "left_semi")
+    # The kept ids grow with the corpus, so they are merged with the texts, never broadcast.
+    return docs.join(kept.hint("merge"), "doc_id", "left_semi")
 
 
 def redact(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
