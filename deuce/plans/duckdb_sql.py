@@ -219,7 +219,7 @@ SELECT season, player_id, birth_year, CAST(ages AS BIGINT) AS ages FROM (
     row_number() OVER (PARTITION BY season, player_id ORDER BY c DESC, birth_year ASC NULLS LAST) AS rn FROM pyc) WHERE rn = 1"""
 
 EVENTS_OUTSIDE_SEASON_SQL = _ALL_SEASONS + """SELECT DISTINCT o.season, o.tourney_id, o.tourney_date, f.files FROM tb o
-JOIN (SELECT tourney_id, CAST(count(DISTINCT season) AS BIGINT) AS files FROM tb GROUP BY tourney_id) f USING (tourney_id)
+JOIN (SELECT tourney_id, CAST(count(DISTINCT season) AS BIGINT) AS files FROM tb GROUP BY tourney_id) f ON o.tourney_id IS NOT DISTINCT FROM f.tourney_id
 WHERE o.tourney_date IS NOT NULL AND year(o.tourney_date) <> o.season"""
 
 LOAD_SEASONS_SQL = _with(_LOAD) + """SELECT season, CASE WHEN bad_rows = 0 AND violations = 0 THEN 'loaded' ELSE 'rejected' END AS status,
