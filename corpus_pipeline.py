@@ -26,11 +26,14 @@ def drop_toxic(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Keep one document of each group of near-duplicates, that with the smallest id."""
+    """Keep one document of each group of near-duplicates, that with the smallest id.
+
+    Rows that repeat an id stay or go together, and documents without an id all stay.
+    """
     groups = near_duplicates(docs, shingle_words=3, max_distance=2)
     kept = staged(groups.where("doc_id = component_id").select("doc_id").distinct(), "kept")
     # The kept ids grow with the corpus, so they are merged with the texts, never broadcast.
-    return docs.join(kept.hint("merge"), "doc_id", "left_semi")
+    return docs.join(kept.hint("merge"), "doc_id", "left_semi").union(docs.where("doc_id is null"))
 
 
 def redact(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
@@ -42,8 +45,7 @@ def mix(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Repeat or leave out documents so that each source reaches its weight."""
     _, quotas = weighted_quotas(docs.select("source", word_count("text").alias("size")))
     mixed = mix_sources(docs, quotas, F.array("source"), word_count("text"))
-    copies = F.explode(F.array_repeat(F.lit(1), F.col("mix_copies")))
-    return mixed.select(*docs.columns, copies.alias("copy")).drop("copy")
+    return mixed.select(F.inline(F.array_repeat(F.struct(*docs.columns), F.col("mix_copies"))))
 
 
 def pack(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:

@@ -233,11 +233,13 @@ def mix_sources(
         routed(row)
         .join(picks, "source", "left")
         .select(
-            "row.*",
+            "row",
             "mix_source",
             F.col("size").alias("mix_size"),
             F.coalesce(F.col("passes") + inside.cast("int"), F.lit(0)).alias("mix_copies"),
         )
+        # Unpacked last, so that the documents' own columns can't stand in for those used above.
+        .select("row.*", "mix_source", "mix_size", "mix_copies")
     )
 
 
