@@ -18,6 +18,8 @@ from deuce.plans.tables import SeasonTables
 from deuce.plans.upkeep import reload_players
 from deuce.session import scratch_name, scratch_path, stage_table
 from deuce.sources.feed import RAW_COLUMNS, quarantine_cells, read_season_csv, scan_feed, typed_rows
+from deuce.streaming import MANIFEST_SCHEMA, stream_into_warehouse
+from deuce.streaming.deliveries import arrived_rows
 from deuce.warehouse import Warehouse, WriteStopped
 from deuce.plans.analysis import height_aces
 from deuce.operators import ols_fit
@@ -219,3 +221,37 @@ def test_events_outside_season_keep_missing_ids(spark, tmp_path):
     _feed_with(spark, tourney_date=F.lit("20011230"), tourney_id=F.lit("NA")).write.parquet(str(tmp_path / "match_rows.parquet"))
     found = jobs.events_outside_season(spark, str(tmp_path)).collect()
     assert [(r["season"], r["tourney_id"], str(r["tourney_date"]), r["files"]) for r in found] == [(2002, None, "2001-12-30", 1)]
+
+
+def test_stream_resumes_where_it_stopped(spark, tmp_path):
+    _raw_case(spark).write.parquet(str(tmp_path / "rows"))
+    raw = spark.read.parquet(str(tmp_path / "rows"))
+    resent = raw.where("file_name = 'matches_2002.csv' and match_num = '1'").withColumn("w_ace", F.lit("9"))
+    rows = [(1, "matches_2001.csv", 2001, "initial"), (2, "matches_2002.csv", 2002, "initial"), (3, "matches_2002.csv", 2002, "resent")]
+    manifest = spark.createDataFrame(rows, "delivery_id bigint, file_name string, season int, batch string").withColumn(
+        "delivered_at", F.timestamp_seconds("delivery_id")
+    ).select(*spark.createDataFrame([], MANIFEST_SCHEMA).columns)
+
+    def run(warehouse, progress):
+        stream_into_warehouse(spark, str(tmp_path / "manifest"), raw, resent, warehouse, str(tmp_path / progress))
+
+    stopped, whole = _warehouse(spark), _warehouse(spark)
+    manifest.where("delivery_id < 3").coalesce(1).write.parquet(str(tmp_path / "manifest"))
+    run(stopped, "stopped")
+    assert stopped.table("matches").count() == 4
+    manifest.where("delivery_id = 3").coalesce(1).write.mode("append").parquet(str(tmp_path / "manifest"))
+    run(stopped, "stopped")
+    run(whole, "whole")
+    assert {r["season"]: r["count"] for r in stopped.table("matches").groupBy("season").count().collect()} == {2001: 2, 2002: 1}
+    for table in TABLES:
+        assert sorted(map(str, _without_ids(stopped.table(table), table))) == sorted(map(str, _without_ids(whole.table(table), table)))
+
+
+def test_stream_reads_only_the_files_that_arrived(spark, tmp_path, capsys):
+    _raw_case(spark).write.parquet(str(tmp_path / "rows"))
+    raw = spark.read.parquet(str(tmp_path / "rows"))
+    deliveries = spark.createDataFrame([("matches_2001.csv", "initial")], "file_name string, batch string")
+    initial, resent = arrived_rows(deliveries, raw, raw)
+    assert (initial.count(), resent.count()) == (3, 0)
+    initial.explain("formatted")
+    assert "matches_2001.csv" in capsys.readouterr().out.partition("PushedFilters")[2].partition("\n")[0]
