@@ -24,6 +24,7 @@ from deuce.plans.details import match_details as join_details
 from deuce.plans.load import FeedBatches, apply_deliveries, load_seasons
 from deuce.operators.constraints import Column, TableSpec
 from deuce.plans.model import ROLES, STAT_NAMES, TABLES, player_batches, player_birth_years, season_birth_years, tournament_batches
+from deuce.plans.prestige import player_prestige as prestige_of_players
 from deuce.plans.tables import SeasonTables
 from deuce.session import scratch_name, scratch_path, stage_table
 from deuce.sources import feed
@@ -348,6 +349,12 @@ def player_careers(spark: SparkSession, sf_dir: str) -> DataFrame:
     return records.player_careers(tables.fact_rows("matches"), tables.fact_rows("rankings"), tables.tournaments, tables.players)
 
 
+def player_prestige(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Players of all eras ranked by whom they beat."""
+    tables = season_tables(spark, sf_dir)
+    return prestige_of_players(tables.fact_rows("matches"), tables.players)
+
+
 def surface_speed_by_season(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Court speed: aces and first-serve points won per service point."""
     return records.surface_speed(_role_details(spark, sf_dir, ["aces", "first_serve_won", "serve_points"], ["season", "surface"]))
