@@ -1,8 +1,8 @@
 """License notices found by templates compiled to token automata.
 
-A template is wording with two kinds of markup: ``[[...]]`` may be left out, and
-``<<n>>`` stands for any 0 to n words.  Everything else must stand word for word,
-whatever its case and punctuation.
+A template is wording with three kinds of markup: ``[[...]]`` may be left out,
+``<<n>>`` stands for any 0 to n words, and ``a|b`` for one of these words.
+Everything else must stand word for word, whatever its case and punctuation.
 """
 
 from __future__ import annotations
@@ -16,16 +16,47 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 WORD = re.compile(r"[^\x00-\x2F\x3A-\x60\x7B-\x7F]+")
-MARKUP = re.compile(r"\[\[|\]\]|<<(\d+)>>|[^\x00-\x2F\x3A-\x60\x7B-\x7F]+")
+MARKUP = re.compile(rf"\[\[|\]\]|<<(\d+)>>|{WORD.pattern}(?:\|{WORD.pattern})*")
 
 #: Phrases that name a license, with its label.
 PHRASES = (("mit", "mit license"), ("apache", "apache license"), ("gpl", "general public license"))
 
+#: Creative Commons licenses by the terms of their names, short and long.
+COMMONS = (
+    ("by", "attribution"),
+    ("by sa", "attribution sharealike"),
+    ("by nd", "attribution noderivatives|noderivs"),
+    ("by nc", "attribution noncommercial"),
+    ("by nc sa", "attribution noncommercial sharealike"),
+    ("by nc nd", "attribution noncommercial noderivatives|noderivs"),
+)
+
+#: GNU licenses by label and the words between "gnu" and "public license".
+GNU = (("gpl", "general"), ("lgpl", "lesser|library general"), ("agpl", "affero general"))
+
 #: Notices and grants, as license texts ask for them.
 NOTICES = (
     ("mit-notice", "[[this work is]] released under the [[terms of the]] mit license"),
     ("apache-2.0-notice", "licensed under the apache license version 2 0 [[the license]]"),
-    ("gpl-notice", "licensed under the [[terms of the]] gnu general public license [[as published by the free software foundation]] version <<1>>"),
+    *[
+        (f"{label}-notice", wording.format(name))
+        for label, name in GNU
+        for wording in (
+            "licensed under the [[terms of the]] gnu {} public license [[as published by the free software foundation]] [[either]] version",
+            "[[redistribute it and or modify it]] under the terms of the gnu {} public license as published by the free software foundation "
+            "[[either]] version",
+        )
+    ],
+    *[
+        (f"cc-{short.replace(' ', '-')}-notice", f"licensed under [[a|the]] [[creative commons]] {name} 1|2|3|4 0|1|5")
+        for short, long in COMMONS
+        for name in (f"cc {short}", long)
+    ],
+    ("cc0-notice", "licensed|marked under|with [[the]] [[creative commons]] cc0 1 0"),
+    (
+        "cc0-notice",
+        "to the extent possible under law <<20>> has|have waived all copyright and related or neighboring rights to",
+    ),
     (
         "mit-grant",
         "permission is hereby granted free of charge to any person obtaining a copy of this software and associated "
@@ -49,7 +80,7 @@ class TokenAutomaton:
     """States reached word by word; ``words`` and ``free`` lead on, ``skips`` cost no word."""
 
     label: str
-    words: list[tuple[str, int] | None] = field(default_factory=list)
+    words: list[tuple[tuple[str, ...], int] | None] = field(default_factory=list)
     free: dict[int, int] = field(default_factory=dict)
     skips: dict[int, list[int]] = field(default_factory=dict)
     required: set[str] = field(default_factory=set)
@@ -73,8 +104,9 @@ class TokenAutomaton:
                     made.free[state] = state + 1
                     made.skips.setdefault(state, []).append(end)
             else:
-                made.words.append((mark[0], at + 1))
-                if not opened:
+                choices = tuple(mark[0].split("|"))
+                made.words.append((choices, at + 1))
+                if not opened and len(choices) == 1:
                     made.required.add(mark[0])
         if opened or not made.required:
             raise ValueError(f"unpaired [[ or no fixed wording in template {label}")
@@ -94,7 +126,7 @@ class TokenAutomaton:
         """
         begin, final = self.closure(0), len(self.words)
         after = [self.closure(s) for s in range(final + 1)]
-        first = {self.words[s][0] for s in begin if s < final and self.words[s]}
+        first = {w for s in begin if s < final and self.words[s] for w in self.words[s][0]}
         live: set[tuple[int, int]] = set()
         found: dict[int, int] = {}
         for at, word in enumerate(words):
@@ -105,7 +137,7 @@ class TokenAutomaton:
             reached = set()
             for state, start in live:
                 step = self.words[state] if state < final else None
-                on = step[1] if step and step[0] == word else self.free.get(state)
+                on = step[1] if step and word in step[0] else self.free.get(state)
                 if on is not None and start not in found:
                     reached.update((s, start) for s in after[on])
             for state, start in reached:
@@ -123,11 +155,12 @@ def license_matches(text: Column, phrases: Iterable[tuple[str, str]] = PHRASES,
     empty texts have no words and no match.  The whole text is read.
     """
     automata = [(TokenAutomaton.compile(*p), False) for p in phrases] + [(TokenAutomaton.compile(*n), True) for n in notices]
+    longest_first = [(a, whole, sorted(a.required, key=len, reverse=True)) for a, whole in automata]
 
     def scan(text: str | None) -> tuple[int, list[tuple[str, int, int, bool]]]:
         lower = (text or "").encode("utf-8", "replace").lower().decode("utf-8")
         words = WORD.findall(lower)
-        likely = [(a, whole) for a, whole in automata if all(w in lower for w in a.required)]
+        likely = [(a, whole) for a, whole, needed in longest_first if all(w in lower for w in needed)]
         if not likely:
             return len(words), []
         there = set(words)

@@ -38,6 +38,7 @@ def test_license_phrases_are_found_at_every_place(spark, data_dir, folder):
         ("a <<2>> d", "a d a x d a x y d a x y z d", [(0, 2), (2, 5), (5, 9)]),
         ("a [[b [[c]]]] <<1>> d e", "a b x d e a a d e", [(0, 5), (5, 9), (6, 9)]),
         ("a b a", "a b a b a", [(0, 3), (2, 5)]),
+        ("a|b [[c|d]] e", "a e b d e c e a c d e", [(0, 2), (2, 5)]),
     ],
 )
 def test_automaton_places(template, text, places):
@@ -57,6 +58,32 @@ def test_license_of_odd_texts(spark):
     assert [(r.n_words, len(r.matches)) for r in found] == [(0, 0), (0, 0), (0, 0), (60_000, 30_000), (7, 0), (2, 0)]
 
 
+def labels_and_scores(spark, path, texts):
+    """(labels, score) of each text in the license report."""
+    spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string").write.parquet(f"{path}/documents.parquet")
+    return [(r.labels.split(","), r.score) for r in license_report(spark, str(path)).orderBy("doc_id").collect()]
+
+
+def test_customary_notices_are_whole_notices(spark, tmp_path):
+    gnu = (
+        "This program is free software: you can redistribute it and/or modify it under the terms of the GNU {} Public License "
+        "as published by the Free Software Foundation, either version 3 of the License, or (at your option) any later version."
+    )
+    notices = {
+        "Licensed under CC BY-NC 4.0.": "cc-by-nc-notice",
+        "This work is licensed under a Creative Commons Attribution-NonCommercial-ShareAlike 4.0 International License.": "cc-by-nc-sa-notice",
+        "This work is licensed under the Creative Commons Attribution-NoDerivs 3.0 Unported License.": "cc-by-nd-notice",
+        "The map is licensed under CC BY 4.0": "cc-by-notice",
+        "To the extent possible under law, Jo Doe has waived all copyright and related or neighboring rights to Maps.": "cc0-notice",
+        gnu.format("General"): "gpl-notice",
+        gnu.format("Lesser General"): "lgpl-notice",
+        gnu.format("Affero General"): "agpl-notice",
+        "This work is licensed under the GNU General Public License, version 3.": "gpl-notice",
+    }
+    for (labels, score), expected in zip(labels_and_scores(spark, tmp_path, notices), notices.values(), strict=True):
+        assert [x for x in labels if "-" in x or "0" in x] == [expected] and score == 1.0
+
+
 def test_held_out_languages(spark, data_dir):
     path = f"{data_dir}/sf0.1"
     docs = spark.read.parquet(f"{path}/documents.parquet")
