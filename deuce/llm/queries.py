@@ -121,10 +121,11 @@ def vector_groups(spark: SparkSession, folder: str) -> DataFrame:
 def license_report(spark: SparkSession, folder: str) -> DataFrame:
     """License phrases and notices of every document.
 
-    The score is 1 for a whole notice, one half for a license that is only named.
+    The score is 1 for a whole notice or license text, one half for a license that
+    is only named or whose text only begins like the license's.
     """
     rows = table(spark, folder, "documents").select("doc_id", license_matches(F.col("text")).alias("found"))
-    named = F.filter("found.matches", lambda m: ~m["notice"])
+    named = F.filter("found.matches", lambda m: m["kind"] == "phrase")
     rows = rows.select("doc_id", "found.n_words", "found.matches", named.alias("named"))
 
     def labels(matches: str) -> Column:
@@ -139,7 +140,7 @@ def license_report(spark: SparkSession, folder: str) -> DataFrame:
         F.array_max(starts).alias("last_word"),
         labels("named").alias("base_labels"),
         labels("matches").alias("labels"),
-        F.when(F.exists("matches", lambda m: m["notice"]), 1.0).when(F.size("matches") > 0, 0.5).otherwise(0.0).alias("score"),
+        F.when(F.exists("matches", lambda m: m["kind"] == "notice"), 1.0).when(F.size("matches") > 0, 0.5).otherwise(0.0).alias("score"),
     )
 
 
