@@ -2,8 +2,9 @@
 
 Only documents carry labels.  Each sentence gets its own probability from its
 words, and a document is toxic if any sentence is: one minus the product of the
-sentences' chances to be clean.  Fitting that product to the document labels
-teaches the model which sentences are to blame.
+sentences' chances to be clean.  A sentence counts only with what it adds to one
+without any known feature, so length alone makes no document toxic.  Fitting that
+product to the document labels teaches the model which sentences are to blame.
 """
 
 from __future__ import annotations
@@ -51,7 +52,7 @@ class WordWeights(dict):
 
 @dataclass(frozen=True)
 class ToxicityModel:
-    """Weight of each feature, and the log-odds of a sentence without any."""
+    """Weight of each feature, and the log-odds of a document without any."""
 
     weights: dict[str, float]
     bias: float
@@ -59,12 +60,15 @@ class ToxicityModel:
     def scorer(self) -> Callable[[str | None], tuple[float, list[tuple[int, int, float]]]]:
         """Function from a text to its probability and the (start, end, probability) of sentences over one half."""
         weight = WordWeights(self.weights)
+        plain = math.log1p(math.exp(self.bias))
 
         def score(text: str | None) -> tuple[float, list[tuple[int, int, float]]]:
             clean, found = 0.0, []
             for part in SENTENCE.finditer(text or ""):
+                clean = clean or -plain
                 odds = min(self.bias + sum(map(weight.__getitem__, sentence_words(part[0]))), 30.0)
-                clean -= math.log1p(math.exp(odds))
+                if odds > self.bias:
+                    clean -= math.log1p(math.exp(odds)) - plain
                 if odds > 0:
                     found.append((part.start(), part.end(), 1 / (1 + math.exp(-odds))))
             return -math.expm1(clean), found
@@ -77,7 +81,8 @@ def fit_noisy_or(
 ) -> tuple[np.ndarray, float]:
     """Fit sentence weights and bias to document labels by gradient ascent (Adam).
 
-    ``bags`` has each document's sentences as lists of feature numbers.
+    ``bags`` has each document's sentences as lists of feature numbers.  The bias
+    counts once a document; sentences add what they have above it.
     """
     doc = np.repeat(np.arange(len(bags)), [len(b) for b in bags])
     flat = [s for b in bags for s in b]
@@ -88,10 +93,14 @@ def fit_noisy_or(
     first, second = np.zeros_like(theta), np.zeros_like(theta)
     for step in range(1, steps + 1):
         odds = np.clip(theta[-1] + np.bincount(row, theta[col], len(flat)), -30, 30)
-        clean = np.bincount(doc, -np.log1p(np.exp(odds)), len(bags))
+        plain, rise = np.log1p(np.exp(theta[-1])), 1 / (1 + np.exp(-theta[-1]))
+        counts = odds >= theta[-1]
+        clean = -plain - np.bincount(doc, np.where(counts, np.log1p(np.exp(odds)) - plain, 0.0), len(bags))
         toxic = np.maximum(-np.expm1(clean), 1e-9)
-        by_sentence = (np.where(labels == 1, np.exp(clean) / toxic, -1.0))[doc] / (1 + np.exp(-odds))
-        slope = np.append(np.bincount(col, by_sentence[row], features), by_sentence.sum()) / len(bags)
+        by_doc = np.where(labels == 1, np.exp(clean) / toxic, -1.0)
+        by_sentence = np.where(counts, by_doc[doc] / (1 + np.exp(-odds)), 0.0)
+        by_bias = rise * by_doc.sum() + (by_sentence - np.where(counts, by_doc[doc] * rise, 0.0)).sum()
+        slope = np.append(np.bincount(col, by_sentence[row], features), by_bias) / len(bags)
         slope[:-1] -= decay * theta[:-1]
         first = 0.9 * first + 0.1 * slope
         second = 0.999 * second + 0.001 * slope**2

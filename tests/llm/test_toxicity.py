@@ -34,6 +34,15 @@ def test_offending_sentence_is_located_from_document_labels_alone(spark):
         assert r.found.score == pytest.approx(float(bool(r.toxic and r.text)), abs=0.1)
 
 
+def test_length_alone_makes_no_text_toxic(spark):
+    clean = ["the day was fine", "we walked home", "rain fell again", "bread is sold here"]
+    rows = [(i, f"{clean[i % 4]}. {clean[(i + 1) % 4]}." + (" you rotter." if i % 3 == 0 else ""), int(i % 3 == 0)) for i in range(300)]
+    score = train_toxicity(spark.createDataFrame(rows, "doc_id long, text string, toxic int")).scorer()
+    assert score("nothing known. " * 100_000)[0] < 0.7
+    assert score(". ".join(clean) * 25_000)[0] < 0.7
+    assert score("nothing known. " * 100_000 + "you rotter.")[0] > 0.7
+
+
 def test_no_labels_means_no_suspicion(spark):
     docs = spark.createDataFrame([(1, "a b", None)], "doc_id long, text string, toxic int")
     judged = docs.select(toxicity(F.col("text"), train_toxicity(docs))["score"].alias("s")).first()
