@@ -16,6 +16,7 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import FloatType
 
 from deuce.llm.components import connected_components, local_roots
 from deuce.llm.groups import blocked
@@ -114,6 +115,8 @@ def near_vectors(
     non-finite components link with nothing.
     """
     spark = vectors.sparkSession
+    # Single-precision input loses nothing when it is shuffled as such.
+    single = isinstance(vectors.select(vector_col).schema[0].dataType.elementType, FloatType)
     rows = vectors.select(
         F.col(id_col).cast("long").alias("id"),
         F.col(label_col).cast("string").alias("label"),
@@ -129,7 +132,7 @@ def near_vectors(
     found = spark.createDataFrame([], "a long, b long, links long")
     for length in lengths:
         part = distinct.where(F.size("vector") == length)
-        found = found.union(_links(part, LatticeHash(length, cosine, tables, probes), cosine))
+        found = found.union(_links(part, LatticeHash(length, cosine, tables, probes), cosine, "array<float>" if single else "array<double>"))
     found = staged(found, "vector-links")
     links = found.groupBy("a").agg(F.sum("links").alias("links"))
     roots = connected_components(found.select("a", "b"))
@@ -151,8 +154,11 @@ def near_vectors(
     )
 
 
-def _links(distinct: DataFrame, lattice: LatticeHash, cosine: float) -> DataFrame:
-    """(a, b, links): links of vector ``a`` found in one cell, counting copies, and the cell's smallest id that it reaches."""
+def _links(distinct: DataFrame, lattice: LatticeHash, cosine: float, shuffled_type: str) -> DataFrame:
+    """(a, b, links): links of vector ``a`` found in one cell, counting copies, and the cell's smallest id that it reaches.
+
+    ``shuffled_type`` must hold the vectors without rounding them.
+    """
 
     def hashed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -171,7 +177,7 @@ def _links(distinct: DataFrame, lattice: LatticeHash, cosine: float) -> DataFram
             members, flat = batch.column("members"), batch.column("members").flatten()
             ends = np.cumsum(members.value_lengths().to_numpy(zero_copy_only=False))
             ids, copies, homes, blocks = (flat.field(n).to_numpy(zero_copy_only=False) for n in ("id", "copies", "home", "own_block"))
-            vectors = flat.field("vector").flatten().to_numpy(zero_copy_only=False).reshape(-1, lattice.dimensions)
+            vectors = flat.field("vector").flatten().to_numpy(zero_copy_only=False).astype(np.float64).reshape(-1, lattice.dimensions)
             tables, cells = batch.column("table").to_pylist(), batch.column("cell").to_pylist()
             split = np.not_equal(*(batch.column(n).to_numpy() for n in ("block_a", "block_b")))
             out: list[tuple] = []
@@ -201,7 +207,7 @@ def _links(distinct: DataFrame, lattice: LatticeHash, cosine: float) -> DataFram
     keys = ["label", "table", "cell"]
     keyed = (
         distinct.mapInArrow(hashed, schema)
-        .select("label", "id", "copies", F.col("vector").cast("array<float>").alias("vector"), F.posexplode("cells").alias("place", "cell"))
+        .select("label", "id", "copies", F.col("vector").cast(shuffled_type).alias("vector"), F.posexplode("cells").alias("place", "cell"))
         .withColumn("table", F.floor(F.col("place") / probes).cast("int"))
         .withColumn("home", F.col("place") % probes == 0)
     )

@@ -60,6 +60,24 @@ def test_dense_group_is_counted_once_over_blocks_and_tables(spark):
     assert near_vectors(vectors.limit(0), "vec_id", "embedding", "label").count() == 0
 
 
+@pytest.mark.parametrize(("kind", "margin"), [("double", 1e-10), ("float", 0)])
+def test_pairs_next_to_the_limit_are_judged_in_double_precision(spark, kind, margin):
+    rng = np.random.default_rng(4)
+    rows = []
+    for k in range(200):
+        a, b = np.linalg.qr(rng.normal(size=(16, 2)))[0].T
+        cosine = 0.93 + (margin if k % 2 else -margin)
+        pair = np.array([a, cosine * a + math.sqrt(1 - cosine**2) * b])
+        rows += [(2 * k + n, v.tolist(), k) for n, v in enumerate(pair.astype(np.float32) if kind == "float" else pair)]
+    vectors = spark.createDataFrame(rows, f"vec_id long, embedding array<{kind}>, label int")
+    found = {tuple(r) for r in near_vectors(vectors, "vec_id", "embedding", "label", tables=12, probes=6).collect()}
+    expected = set()
+    for (i, v, _), (j, w, _) in zip(rows[::2], rows[1::2], strict=True):
+        linked = int(np.dot(v, w) / math.sqrt(np.dot(v, v) * np.dot(w, w)) >= 0.93)
+        expected |= {(i, linked, i, True), (j, linked, i if linked else j, not linked)}
+    assert found == expected
+
+
 def test_lattice_points_are_nearest():
     x = np.random.default_rng(2).normal(size=(200, 8)) * 3
     point, steps = nearest_lattice_point(x), lattice_neighbours()
