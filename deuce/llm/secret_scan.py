@@ -97,10 +97,6 @@ def _found(docs: DataFrame, id_col: str, text_col: str) -> DataFrame:
             F.array_sort(F.concat(*[c for c, weak in kinds if not weak])).alias("strong"),
             F.concat(*[c for c, weak in kinds if weak]).alias("weak"),
         )
-        .withColumn(
-            "weak",
-            F.filter("weak", lambda w: ~F.exists("strong", lambda s: (s["start"] < w["end"]) & (w["start"] < s["end"]))),
-        )
     )
 
 
@@ -128,9 +124,11 @@ def _linked(found: DataFrame, reach: int) -> DataFrame:
         .withColumn("role", F.explode("needs"))
         .withColumn("stretch", F.explode(F.sequence(F.col("stretch") - 1, F.col("stretch") + 1)))
     )
+    marks = marks.withColumnsRenamed({"id": "i", "text_key": "t", "role": "r", "stretch": "s"})
+    same = F.col("id").eqNullSafe(F.col("i")) & (F.col("text_key") == F.col("t")) & (F.col("role") == F.col("r")) & (F.col("stretch") == F.col("s"))
     near = (F.col("low") <= F.col("span.start") + reach) & (F.col("high") >= F.col("span.start") - reach)
     return (
-        asked.join(marks, ["id", "text_key", "role", "stretch"])
+        asked.join(marks, same)
         .where(near)
         .groupBy("id", "text_key", "span", "needs")
         .agg(F.count_distinct("role").alias("met"))
@@ -143,7 +141,7 @@ def _linked(found: DataFrame, reach: int) -> DataFrame:
 def _with_links(found: DataFrame, reach: int) -> DataFrame:
     found = staged(found, "secret-parts")
     linked = staged(_linked(found, reach), "linked-parts").withColumnsRenamed({"id": "i", "text_key": "t"})
-    return found.join(linked, (F.col("id") == F.col("i")) & (F.col("text_key") == F.col("t")), "left").select(
+    return found.join(linked, F.col("id").eqNullSafe(F.col("i")) & (F.col("text_key") == F.col("t")), "left").select(
         "id", "text_key", F.col("strong").alias("base"), F.array_sort(F.concat("strong", F.coalesce("linked", F.array().cast(SPANS)))).alias("spans")
     )
 
@@ -154,7 +152,7 @@ def secret_spans(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text"
     A finding has start, end (code points, end exclusive) and kind; both lists
     are in order of start, then of ``PARTS``.  Kinds are matched independently
     and may overlap.  Null and empty texts have none.  Rows that repeat an id are
-    judged each by its own text; with a null id, parts are never linked.
+    judged each by its own text, and so are rows without an id.
     """
     return _with_links(_found(docs, id_col, text_col), reach).select(F.col("id").alias(id_col), "base", "spans")
 
