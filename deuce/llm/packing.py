@@ -79,14 +79,17 @@ class WordIds(dict):
 
     For a tokenizer that drops white space and ignores letter case.  The ids of
     a text are then those of its pieces in order, and a full stop or comma after
-    an ASCII letter is a token by itself.  Holds at most ``limit`` pieces and
+    an ASCII letter is a token by itself.  Special tokens written out in a text
+    count as such only in their own letter case, so pieces that may hold one go to
+    the tokenizer as they are.  Holds at most ``limit`` pieces and
     starts afresh beyond that, which costs time but changes no result.
     """
 
     def __init__(self, path: str, limit: int = 600_000) -> None:
         super().__init__()
         self.tokenizer = Tokenizer.from_file(path)
-        self.tokenizer.encode_special_tokens = True
+        added = self.tokenizer.get_added_tokens_decoder().values()
+        self.special = [t.content.encode("utf-8").lower() for t in added]
         self.limit = limit
 
     def __missing__(self, piece: bytes) -> bytes:
@@ -103,7 +106,12 @@ class WordIds(dict):
 
     def encode(self, text: str | None) -> bytes:
         """Ids of a whole text as little-endian unsigned 32-bit integers."""
-        return b"".join(map(self.__getitem__, (text or "").encode("utf-8", "replace").lower().split()))
+        whole = (text or "").encode("utf-8", "replace")
+        lower = whole.lower()
+        pieces = lower.split()
+        if any(t in lower for t in self.special):
+            pieces = [p if any(t in low for t in self.special) else low for p, low in zip(whole.split(), pieces, strict=True)]
+        return b"".join(map(self.__getitem__, pieces))
 
 
 def power_parts(length: int) -> list[int]:

@@ -47,10 +47,10 @@ def test_odd_texts(spark):
     texts = [
         None, "", " \n", "It's 3,000.50 e.g. x., y.. Don't", "Ä  b c\x85d İI ΣΣ <|endoftext|>a",
         "中文。 \x00\x1c ﬁ \U0001f600.", "nospace" * 20_000, "café. café, é. ١.", "w " * 50_000,
+        "One<|endoftext|>. Two <|startoftext|>, <|ENDOFTEXT|> <|EndOfText|>X. <|endoftext|>Y.",
     ]
     docs = spark.createDataFrame([(i, t, "x") for i, t in enumerate(texts)], "doc_id long, text string, offset string")
     tokenizer = Tokenizer.from_file(tokenizer_path())
-    tokenizer.encode_special_tokens = True
     pieces = pack_sequences(docs, tokenizer_path()).collect()
     for i, text in enumerate(texts):
         own = sorted((p.start, p.ids) for p in pieces if p.doc_id == i)
