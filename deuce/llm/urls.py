@@ -17,6 +17,8 @@ import pandas as pd
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from deuce.llm.staging import staged
+
 ADDRESS = "://([^/?#]*)([^?#]*)"
 UPPER, LOWER = "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz"
 TAG = re.compile(r"<[^>]*>")
@@ -46,10 +48,13 @@ def matching_rule(host: Column, path: Column, rules: Sequence[tuple[str, str]])
 
 
 class WordSplitter:
-    """Most probable split of a name into words, by unigram frequencies."""
+    """Most probable split of a name into words, by unigram frequencies.
+
+    ``total`` is the number of words counted, if ``counts`` holds only some of them.
+    """
 
-    def __init__(self, counts: dict[str, int]) -> None:
-        self.total = sum(counts.values()) or 1
+    def __init__(self, counts: dict[str, int], total: int | None = None) -> None:
+        self.total = total or sum(counts.values()) or 1
         self.cost = {w: math.log(self.total / n) for w, n in counts.items()}
         self.longest = min(LONGEST, max(map(len, counts), default=1))
 
@@ -92,15 +97,19 @@ class AddressWords(dict):
 
 @dataclass(frozen=True)
 class AddressModel:
-    """Word frequencies to split by, and each word's log-odds to be blocked."""
+    """Word frequencies to split by, their total, and each word's log-odds to be blocked."""
 
     counts: dict[str, int]
+    total: int
     odds: dict[str, float]
     prior: float
 
 
-def learn_vocabulary(pages: DataFrame, html_col: str, words: int = 50_000) -> dict[str, int]:
-    """The most frequent words of all pages' visible text, with their counts."""
+def learn_vocabulary(pages: DataFrame, html_col: str, hosts: DataFrame) -> tuple[dict[str, int], int]:
+    """Counts of the words in all pages' visible text that occur inside some host, and the total of all words.
+
+    No other word can take part in splitting one of the ``hosts`` (column host).
+    """
 
     def count(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for frame in frames:
@@ -109,29 +118,36 @@ def learn_vocabulary(pages: DataFrame, html_col: str, words: int = 50_000) -> di
                 found.update(WORD.findall(TAG.sub(" ", html).lower()))
             yield pd.DataFrame(found.items(), columns=["word", "n"])
 
-    rows = (
+    def inside(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for frame in frames:
+            runs = {run for host in frame["host"] for run in WORD.findall(host)}
+            found = {run[a:b] for run in runs for a in range(len(run)) for b in range(a + 1, min(a + LONGEST, len(run)) + 1)}
+            yield pd.DataFrame({"word": list(found)}, dtype=object)
+
+    words = (
         pages.select(F.col(html_col).alias("html"))
         .where("html is not null")
         .mapInPandas(count, "word string, n long")
         .groupBy("word")
         .agg(F.sum("n").alias("n"))
         .where(F.length("word") <= LONGEST)
-        .orderBy(F.desc("n"), "word")
-        .limit(words)
     )
-    return {r["word"]: r["n"] for r in rows.collect()}
+    words = staged(words, "page-words")
+    parts = hosts.select("host").distinct().mapInPandas(inside, "word string").distinct()
+    counts = {r["word"]: r["n"] for r in words.join(parts, "word", "left_semi").collect()}
+    return counts, words.agg(F.sum("n")).first()[0] or 0
 
 
-def train_addresses(judged: DataFrame, counts: dict[str, int], features: int = 20_000) -> AddressModel:
+def train_addresses(judged: DataFrame, counts: dict[str, int], total: int) -> AddressModel:
     """Learn from addresses (host, path, rule, verdict) that rules decide.
 
     An address teaches only with what its rule didn't look at, so the model
-    learns words instead of repeating the rules.  Counts cover all addresses; the
-    ``features`` most frequent words are kept.
+    learns words instead of repeating the rules.  Counts cover all addresses and
+    all their words.
     """
 
     def count(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        reader = AddressWords(WordSplitter(counts))
+        reader = AddressWords(WordSplitter(counts, total))
         for frame in frames:
             found: dict[str, list[int]] = {"": [0, 0]}
             for host, path, rule, verdict in frame.itertuples(index=False):
@@ -147,15 +163,13 @@ def train_addresses(judged: DataFrame, counts: dict[str, int], features: int = 2
         .mapInPandas(count, "word string, allow long, block long")
         .groupBy("word")
         .agg(F.sum("allow").alias("allow"), F.sum("block").alias("block"))
-        .orderBy((F.col("word") != "").cast("int"), (-F.col("allow") - F.col("block")), "word")
-        .limit(features + 1)
         .collect()
     )
     seen = {r["word"]: (r["allow"], r["block"]) for r in rows}
     allow, block = seen.pop("", (0, 0))
     totals = [sum(n[k] for n in seen.values()) + len(seen) for k in (0, 1)]
     odds = {w: math.log((b + 1) / totals[1]) - math.log((a + 1) / totals[0]) for w, (a, b) in seen.items()}
-    return AddressModel(counts, odds, math.log((block + 1) / (allow + 1)))
+    return AddressModel(counts, total, odds, math.log((block + 1) / (allow + 1)))
 
 
 def judge_urls(
@@ -173,11 +187,11 @@ def judge_urls(
     parts = parts.withColumn("found", matching_rule(F.col("host"), F.col("path"), rules)).select(
         id_col, "host", "path", "found.rule", "found.verdict"
     )
-    model = train_addresses(parts, learn_vocabulary(pages, html_col))
+    model = train_addresses(parts, *learn_vocabulary(pages, html_col, parts))
 
     @F.pandas_udf("double")
     def scored(hosts: pd.Series, paths: pd.Series) -> pd.Series:
-        reader = AddressWords(WordSplitter(model.counts))
+        reader = AddressWords(WordSplitter(model.counts, model.total))
         return pd.Series(
             [model.prior + sum(model.odds.get(w, 0.0) for w in reader.words(h, p)) if h or p else -math.inf for h, p in zip(hosts, paths, strict=True)],
             dtype=float,

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from deuce.llm.language import language, learn_profiles
 from deuce.llm.licenses import TokenAutomaton, license_matches
 from deuce.llm.queries import URL_RULES, document_languages, license_report, url_verdicts
-from deuce.llm.urls import WordSplitter, judge_urls
+from deuce.llm.urls import WordSplitter, judge_urls, learn_vocabulary
 
 PHRASES = {"mit": ["mit", "license"], "apache": ["apache", "license"], "gpl": ["general", "public", "license"]}
 
@@ -178,6 +178,16 @@ def test_names_are_split_into_likely_words():
     assert split("qqq") == ["qqq"] and split("") == []
 
 
+def test_rare_page_words_inside_hosts_are_known(spark):
+    letters = "abcdefghij"
+    common = " ".join("q" + "".join(letters[int(d)] for d in str(n)) for n in range(60_000))
+    rows = [("http://zebrafarm.org/", f"{common} {common} zebra farm"), ("http://x.org/", None)]
+    pages = spark.createDataFrame(rows, "url string, html string").withColumn("host", F.regexp_extract("url", "//([^/]*)", 1))
+    counts, total = learn_vocabulary(pages, "html", pages)
+    assert (counts, total) == ({"zebra": 1, "farm": 1}, 120_002)
+    assert WordSplitter(counts, total).split("zebrafarm") == ["zebra", "farm"]
+
+
 def test_model_blocks_hosts_made_of_words_seen_in_blocked_ones(spark):
     text = "casino poker garden flowers shop online"
     names = {"bad": ["casinoonline", "pokercasino", "pokershop"], "good": ["gardenshop", "flowersonline", "gardenflowers"]}
