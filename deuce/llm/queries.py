@@ -5,17 +5,21 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from deuce.llm.hard_negatives import hard_negatives
 from deuce.llm.language import language, learn_profiles
+from deuce.llm.lexical import lexical_search
 from deuce.llm.licenses import license_matches
 from deuce.llm.mixing import capped_shares, mix_sources
 from deuce.llm.packing import pack_sequences, tokenizer_path
 from deuce.llm.secret_scan import secret_spans
 from deuce.llm.simhash import near_duplicates
 from deuce.llm.staging import staged
+from deuce.llm.token_files import read_token_files, write_token_files
 from deuce.llm.topk import exact_top_k, scaled_components, usable
 from deuce.llm.toxicity import ToxicityModel, labelled_sample, toxicity, train_toxicity
 from deuce.llm.urls import judge_urls
 from deuce.llm.vectors import near_vectors
+from deuce.session import scratch_path
 
 WORD = r"[^\x20\x09-\x0D]+"
 SOURCE_WEIGHTS = (3, 1, 2)
@@ -162,3 +166,28 @@ def top_inner_products(spark: SparkSession, folder: str) -> DataFrame:
 def url_verdicts(spark: SparkSession, folder: str) -> DataFrame:
     """Whether each page's address is allowed or blocked, and by which rule."""
     return judge_urls(table(spark, folder, "pages"), URL_RULES)
+
+
+def mined_negatives(spark: SparkSession, folder: str) -> DataFrame:
+    """Hard negatives of every hundredth embedding, for its five nearest rows of the same label.
+
+    Every seventh row counts under the next of the ten labels, so that close
+    vectors with different labels occur.
+    """
+    vectors = table(spark, folder, "embeddings").where(usable(F.col("embedding")))
+    moved = F.when(F.col("vec_id") % 7 == 0, (F.col("label") + 1) % 10).otherwise(F.col("label"))
+    vectors = vectors.select("vec_id", moved.alias("label"), scaled_components(F.col("embedding"), 256).alias("scaled"))
+    return hard_negatives(vectors, F.col("vec_id") % 100 == 0, "vec_id", "scaled", "label")
+
+
+def ranked_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """The ten documents that match each benchmark item best by its words."""
+    return lexical_search(table(spark, folder, "benchmark"), table(spark, folder, "documents"), k=10)
+
+
+def token_file_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """Where each document's token ids lie in the corpus files, read back from them."""
+    files = scratch_path(spark, "token-files")
+    write_token_files(table(spark, folder, "documents"), files, tokenizer_path("byte_bpe_50k.json"), end_id=2)
+    length = (F.octet_length("ids") / 4).cast("long")
+    return read_token_files(spark, files).select("doc_id", "start", length.alias("n_tokens"), F.crc32("ids").alias("ids_crc32"))
