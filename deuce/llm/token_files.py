@@ -11,8 +11,10 @@ a document's place in the whole corpus is its offset plus its part's start.
 from __future__ import annotations
 
 import re
+import string
 import uuid
 from collections.abc import Iterator
+from functools import cache
 
 import numpy as np
 import pyarrow as pa
@@ -25,46 +27,82 @@ from tokenizers import Tokenizer
 
 NO_ID = np.iinfo(np.int64).min
 FLUSH_BYTES = 8 << 20
-# White space in the Unicode sense, without the plain space.
-BLANKS = "\t-\r\x85\xa0\u1680\u2000-\u200a\u2028\u2029\u202f\u205f\u3000"
-BLANK_BEFORE_SPACE = re.compile(f"[{BLANKS} ] ")
-SPACE_AFTER_WORD = re.compile(f" (?<![{BLANKS} ] )")
+# White space in the Unicode sense.
+BLANKS = "\t-\r \x85\xa0\u1680\u2000-\u200a\u2028\u2029\u202f\u205f\u3000"
+BLANK_RUN = re.compile(f"[{BLANKS}][{BLANKS}]")
+SPACE_AFTER_WORD = re.compile(f" (?<![{BLANKS}] )")
 
 
-class ByteLevelIds(dict):
-    """Token ids of texts for a byte-level BPE tokenizer, with the ids of frequent words kept.
+class StretchIds(dict):
+    """Token ids of stretches of text with or without a space before them, kept for those seen before.
 
-    Such a tokenizer splits a text before it merges bytes, and no split runs
-    from a word into the white space behind it.  So a text can be cut at every
-    space that follows a word, and its ids are those of the stretches.  Texts with a
-    special token written out go to the tokenizer whole.  Holds at most ``limit``
-    stretches and starts afresh beyond that, which costs time but changes no result.
+    Punctuation at the end of a word is split off by the tokenizer too, so it is
+    looked up by itself.  A word of plain letters is never split, so its bytes are merged
+    at once.  Holds at most ``limit`` stretches and starts afresh beyond that, which
+    costs time but changes no result.
     """
 
-    def __init__(self, tokenizer_file: str, limit: int = 600_000) -> None:
+    def __init__(self, tokenizer: Tokenizer, type_: np.dtype, spaced: bool, limit: int = 600_000) -> None:
         super().__init__()
-        self.tokenizer = Tokenizer.from_file(tokenizer_file)
-        self.special = [t.content for t in self.tokenizer.get_added_tokens_decoder().values()]
-        self.type = np.dtype("<u2" if self.tokenizer.get_vocab_size() <= 1 << 16 else "<u4")
-        self.limit = limit
-
-    def whole(self, text: str) -> bytes:
-        return np.array(self.tokenizer.encode(text, add_special_tokens=False).ids, self.type).tobytes()
+        self.tokenizer, self.type, self.limit = tokenizer, type_, limit
+        self.merge = tokenizer.model.tokenize
+        # Byte-level alphabets write the space as a letter of its own.
+        self.before, self.letter = (" ", chr(0x120)) if spaced else ("", "")
+        self.tails = StretchIds(tokenizer, type_, False, limit) if spaced else self
 
     def __missing__(self, stretch: str) -> bytes:
-        ids = self.whole(" " + stretch)
+        word = stretch.rstrip(string.punctuation)
+        if word != stretch and word[-1:].isalpha():
+            return self[word] + self.tails[stretch[len(word) :]]
+        if word.isascii() and word.isalpha():
+            found = [t.id for t in self.merge(self.letter + word)]
+        else:
+            found = self.tokenizer.encode(self.before + stretch, add_special_tokens=False).ids
+        ids = np.array(found, self.type).tobytes()
         if len(self) >= self.limit:
             self.clear()
         if len(stretch) < 64:
             self[stretch] = ids
         return ids
 
+
+class ByteLevelIds:
+    """Token ids of texts for a byte-level BPE tokenizer, with the ids of words seen before kept.
+
+    Such a tokenizer splits a text before it merges bytes, and no split runs
+    from a word into the white space behind it, nor across a lone line break.  So a
+    text can be cut there, and its ids are those of the stretches.  Texts with a
+    special token written out go to the tokenizer whole.
+    """
+
+    def __init__(self, tokenizer_file: str) -> None:
+        self.tokenizer = Tokenizer.from_file(tokenizer_file)
+        self.special = [t.content for t in self.tokenizer.get_added_tokens_decoder().values()]
+        self.type = np.dtype("<u2" if self.tokenizer.get_vocab_size() <= 1 << 16 else "<u4")
+        self.spaced = StretchIds(self.tokenizer, self.type, spaced=True)
+        self.first = self.spaced.tails
+
+    def whole(self, text: str) -> bytes:
+        return np.array(self.tokenizer.encode(text, add_special_tokens=False).ids, self.type).tobytes()
+
     def encode(self, text: str) -> bytes:
         """Ids of a whole text."""
         if any(t in text for t in self.special):
             return self.whole(text)
-        first, *rest = SPACE_AFTER_WORD.split(text) if BLANK_BEFORE_SPACE.search(text) else text.split(" ")
-        return self.whole(first) + b"".join(map(self.__getitem__, rest))
+        if BLANK_RUN.search(text):
+            first, *rest = SPACE_AFTER_WORD.split(text)
+            return self.whole(first) + b"".join(map(self.spaced.__getitem__, rest))
+        lines = []
+        for line in text.split("\n"):
+            first, *rest = line.split(" ")
+            lines.append((self.first[first] if first else b"") + b"".join(map(self.spaced.__getitem__, rest)))
+        return self.first["\n"].join(lines)
+
+
+@cache
+def byte_level_ids(tokenizer_file: str) -> ByteLevelIds:
+    """One encoder for all tasks of a Python process, so that what it has seen serves the next."""
+    return ByteLevelIds(tokenizer_file)
 
 
 def write_token_files(
@@ -82,7 +120,7 @@ def write_token_files(
     """
 
     def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoder = ByteLevelIds(tokenizer_file)
+        encoder = byte_level_ids(tokenizer_file)
         if end_id > np.iinfo(encoder.type).max:
             raise ValueError(f"the end id {end_id} does not fit the vocabulary's {encoder.type.itemsize} bytes")
         end = np.array([end_id], encoder.type).tobytes()
