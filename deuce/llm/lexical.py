@@ -29,6 +29,7 @@ FLAT, BY_LENGTH = 10, 90
 SCALE = 1_000_000_000
 QUERIES_AT_ONCE = 4096
 CHUNK_POSTINGS = 1 << 20
+FIRST_LOOK = 32
 
 
 def terms(text: bytes) -> list[bytes]:
@@ -75,8 +76,11 @@ class StratifiedIndex:
         self.list_stratum, self.list_top = stratum[doc[new]], self.impact[new]
         self.term_lists = np.searchsorted(term[new], np.arange(len(weights) + 1))
 
-    def search(self, query: np.ndarray, k: int, ids: np.ndarray, scores: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """The ``k`` best of the documents found before (``ids``, ``scores``) and these, ties by smaller id."""
+    def search(self, query: np.ndarray, k: int, least: int, ids: np.ndarray, scores: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """The ``k`` best of the documents found before (``ids``, ``scores``) and these, ties by smaller id.
+
+        Only scores of ``least`` or more count.
+        """
         lists = ranges(self.term_lists[query], self.term_lists[query + 1])
         bound = np.zeros(self.strata, np.int64)
         np.add.at(bound, self.list_stratum[lists], self.list_top[lists])
@@ -84,14 +88,14 @@ class StratifiedIndex:
         place = np.empty_like(order)
         place[order] = np.arange(len(order))
         at, step = 0, 1
-        while at < len(order) and bound[order[at]] > 0 and (len(scores) < k or bound[order[at]] >= scores[-1]):
+        while at < len(order) and bound[order[at]] >= (least if len(scores) < k else scores[-1]):
             visited = place[self.list_stratum[lists]]
             visited = lists[(visited >= at) & (visited < at + step)]
             postings = ranges(self.starts[visited], self.ends[visited])
             docs, which = np.unique(self.doc[postings], return_inverse=True)
             found = np.zeros(len(docs), np.int64)
             np.add.at(found, which, self.impact[postings])
-            docs, found = docs[found > 0], found[found > 0]
+            docs, found = docs[found >= least], found[found >= least]
             ids, scores = np.r_[ids, self.ids[docs]], np.r_[scores, found]
             best = np.lexsort((ids, -scores))[:k]
             ids, scores = ids[best], scores[best]
@@ -120,8 +124,8 @@ def _postings(docs: DataFrame, numbers: dict[bytes, int]) -> DataFrame:
     return docs.mapInArrow(count, "id long, n long, terms array<int>, tfs array<int>")
 
 
-def _best(postings: DataFrame, queries: list[np.ndarray], weights: np.ndarray, k: int) -> DataFrame:
-    """(query, id, score): the best documents of each part of ``postings`` (id, m, terms, tfs)."""
+def _best(postings: DataFrame, queries: list[np.ndarray], weights: np.ndarray, k: int, least: np.ndarray) -> DataFrame:
+    """(query, id, score): the best documents of each part of ``postings`` (id, m, terms, tfs), from each query's ``least`` score up."""
 
     def search(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         none = np.zeros(0, np.int64)
@@ -134,7 +138,7 @@ def _best(postings: DataFrame, queries: list[np.ndarray], weights: np.ndarray, k
             term, tf = (rows[c].combine_chunks().flatten().to_numpy().astype(np.int64) for c in ("terms", "tfs"))
             index = StratifiedIndex(ids, m, np.repeat(np.arange(len(ids)), lengths), term, tf, weights)
             for number, query in enumerate(queries):
-                best[number] = index.search(query, k, *best[number])
+                best[number] = index.search(query, k, least[number], *best[number])
 
         held, size = [], 0
         for batch in batches:
@@ -197,7 +201,14 @@ def lexical_search(
             .sortWithinPartitions("m")
         )
         ids = list(by_id)
-        best = _best(known, [np.array(sorted(numbers[t] for t in by_id[i]), np.int64) for i in ids], weights, k)
+        wanted = [np.array(sorted(numbers[t] for t in by_id[i]), np.int64) for i in ids]
+        # What a small part of the documents offers is there, so the other tasks need not return anything lower.
+        least = np.ones(len(ids), np.int64)
+        look = _best(known.where(F.pmod(F.xxhash64("id"), F.lit(FIRST_LOOK)) == 0), wanted, weights, k, least)
+        place = F.row_number().over(Window.partitionBy("query").orderBy(F.desc("score")))
+        for row in look.withColumn("place", place).where(F.col("place") == k).collect():
+            least[row["query"]] = row["score"]
+        best = _best(known, wanted, weights, k, least)
         names = spark.createDataFrame(list(enumerate(ids)), asked.select(F.lit(0).cast("long").alias("query"), "id").schema)
         best = best.withColumnRenamed("id", "doc").join(F.broadcast(names), "query").select("id", "doc", "score")
         best.write.mode("append").parquet(path)
