@@ -6,6 +6,7 @@ over a strong player counts for more than one over a weak player.
 
 from __future__ import annotations
 
+import numpy as np
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -13,46 +14,75 @@ from deuce.plans.records import counted_matches
 from deuce.session import stage_table
 
 PASSED_ON = 0.85
+HISTORY = 4
 
 
-def standings(defeats: DataFrame, players: DataFrame, tolerance: float = 1e-4) -> DataFrame:
-    """Return (player_id, score): scores that sum to 1, each within ``tolerance`` of the exact share.
+def mixing_weights(gram: np.ndarray, against: np.ndarray) -> np.ndarray:
+    """Weights, adding up to 1, of the newest and the older points that leave the smallest remainder.
+
+    ``gram`` has the inner products of the older remainders' differences from the
+    newest one, ``against`` their inner products with the newest one.
+    """
+    older = -np.linalg.pinv(gram, rcond=1e-12, hermitian=True) @ against
+    return np.append(1 - older.sum(), older)
+
+
+def standings(defeats: DataFrame, players: DataFrame, tolerance: float = 4e-4) -> DataFrame:
+    """Return (player_id, score): scores that sum to 1, within twice ``tolerance`` of the exact share.
 
     ``defeats`` has (loser_id, winner_id, share), the shares of each loser adding
-    up to 1; ``players`` has each player_id once.  Everyone starts with one unit
-    and passes ``PASSED_ON`` of what the last step brought on to the winners; the
-    score is the sum over all steps.  The smallest and largest ratio between two
-    steps bound all steps to come, so the rest is added as a geometric series once
-    the bounds are close.  What players who never lost keep would be dealt out
-    evenly, which scales all scores alike and so needs no step of its own.
+    up to 1; ``players`` has each player_id once.  A player's standing is one unit
+    of their own plus ``PASSED_ON`` of what the beaten pass on.  A guess leaves a remainder,
+    the difference that passing on once more makes.  Nothing passed on is negative, so
+    once no remainder exceeds ``tolerance`` units, no standing is off by more
+    than that share of itself.
+
+    Each step mixes the last few guesses so that their remainders cancel out (Anderson
+    mixing), which takes about ten steps.  Passing on once shrinks the remainders'
+    sum by 15% at least; where a mix does worse, that is done instead, so
+    the steps always end.  What players who never lost keep would be dealt out evenly, which scales
+    all scores alike and so needs no step of its own.
     """
-    state = stage_table(players.select("player_id", F.lit(1.0).alias("total"), F.lit(1.0).alias("step")), "standings")
+    state = stage_table(players.select("player_id", F.array(F.lit(0.0)).alias("x"), F.array(F.lit(1.0)).alias("rest")), "standings")
+    points, least = 1, float("inf")
     while True:
+        size = 1 / F.greatest(F.col("x")[0], F.lit(1.0))
+        apart = [(F.col("rest")[k] - F.col("rest")[0]) * size for k in range(1, points)]
+        products = [F.sum(a * b) for k, a in enumerate(apart) for b in [*apart[k:], F.col("rest")[0] * size]]
+        largest, total, *found = state.agg(F.max(F.abs(F.col("rest")[0])), F.sum(F.abs(F.col("rest")[0])), *products).first()
+        if largest is None or largest <= tolerance:
+            break
+        if total > PASSED_ON * least * (1 + 1e-9) and points > 1:
+            # The last mix did worse than a plain step from the guess before it.
+            state = state.select("player_id", F.slice("x", 2, HISTORY).alias("x"), F.slice("rest", 2, HISTORY).alias("rest"))
+            points, weights = points - 1, np.eye(1, points - 1)[0]
+            least = float("inf")
+        else:
+            gram, against, values = np.zeros((points - 1, points - 1)), np.zeros(points - 1), iter(found)
+            for k in range(points - 1):
+                for j in range(k, points - 1):
+                    gram[k, j] = gram[j, k] = next(values)
+                against[k] = next(values)
+            weights, least = mixing_weights(gram, against), total
+        guess = sum(float(w) * (F.col("x")[k] + F.col("rest")[k]) for k, w in enumerate(weights))
+        guessed = state.withColumn("guess", guess)
         passed = (
-            defeats.join(state, F.col("loser_id") == F.col("player_id"))
+            defeats.join(guessed.select("player_id", "guess"), F.col("loser_id") == F.col("player_id"))
             .groupBy("winner_id")
-            .agg(F.sum(F.col("share") * F.col("step") * PASSED_ON).alias("gained"))
+            .agg((F.sum(F.col("share") * F.col("guess")) * PASSED_ON).alias("gained"))
         )
-        gained = F.coalesce("gained", F.lit(0.0))
+        rest = 1 + F.coalesce("gained", F.lit(0.0)) - F.col("guess")
         state = stage_table(
-            state.join(passed, F.col("player_id") == F.col("winner_id"), "left").select(
-                "player_id", (F.col("total") + gained).alias("total"), gained.alias("step"), F.col("step").alias("before")
+            guessed.join(passed, F.col("player_id") == F.col("winner_id"), "left").select(
+                "player_id",
+                F.slice(F.concat(F.array("guess"), "x"), 1, HISTORY + 1).alias("x"),
+                F.slice(F.concat(F.array(rest), "rest"), 1, HISTORY + 1).alias("rest"),
             ),
             "standings",
         )
-        ratio = F.col("step") / F.col("before")
-        low, high, part = (
-            state.where("before > 0").agg(F.min(ratio), F.max(ratio), F.max(F.col("step") / F.col("total"))).first()
-        )
-        if high is None:
-            return state.select("player_id", F.col("total").alias("score"))
-        if high < 1:
-            least, most = low / (1 - low), high / (1 - high)
-            if part * (most - least) <= tolerance:
-                break
-    score = F.col("total") + F.col("step") * (least + most) / 2
-    whole = state.agg(F.sum(score)).first()[0]
-    return state.select("player_id", (score / whole).alias("score"))
+        points = min(points + 1, HISTORY + 1)
+    whole = state.agg(F.sum(F.col("x")[0])).first()[0]
+    return state.select("player_id", (F.col("x")[0] / whole).alias("score"))
 
 
 def player_prestige(matches: DataFrame, players: DataFrame) -> DataFrame:

@@ -34,9 +34,11 @@ def random_results(players, matches):
         [("a", "b")],
         [("a", "b"), ("b", "c"), ("c", "d"), ("a", "c")],
         [("a", "b"), ("b", "a"), ("c", "d"), ("d", "c"), ("c", "d")],
+        [(p, q) for rival in "abd" for p, q in (("c", rival), (rival, "c"))],
+        [(p, q) for p, q in ("ab", "bc", "ca", "de", "ef", "fg", "gd", "ad", "da", "ah", "hb")],
         random_results(60, 500),
     ],
-    ids=["one match", "an unbeaten player", "two separate rounds", "many matches"],
+    ids=["one match", "an unbeaten player", "two separate rounds", "standings that swing", "rings of players", "many matches"],
 )
 def test_scores_solve_the_equations(spark, results):
     rows = [(2001, "t", k, w, loser, "F") for k, (w, loser) in enumerate(results)]
