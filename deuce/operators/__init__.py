@@ -24,7 +24,7 @@ from deuce.operators.profiling import (
     pearson,
     profile_columns,
 )
-from deuce.operators.regression import bootstrap_band, bootstrap_replicates, ols_fit, regression_line, scatter_counts
+from deuce.operators.regression import bootstrap_band, bootstrap_replicates, ols_fit, regression_line, residual_moments, scatter_counts
 from deuce.operators.reshape import (
     categorical_columns,
     classify_columns,
@@ -69,6 +69,7 @@ __all__ = [
     "pearson",
     "profile_columns",
     "regression_line",
+    "residual_moments",
     "rename_columns",
     "scatter_counts",
     "unpivot_roles",

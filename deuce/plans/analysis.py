@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from deuce.operators.distribution import auto_bins, gaussian_kde, histogram, long_values
 from deuce.operators.profiling import correlation_matrix, describe_numeric, pearson
-from deuce.operators.regression import bootstrap_band, bootstrap_replicates, ols_fit, regression_line, scatter_counts
+from deuce.operators.regression import bootstrap_band, bootstrap_replicates, ols_fit, regression_line, residual_moments, scatter_counts
 from deuce.operators.reshape import numeric_columns, unpivot_roles
 
 ROLE_TAGS = ("winner", "loser")
@@ -62,7 +62,7 @@ def first_serve_fit(rows: DataFrame) -> DataFrame:
 def band(rows: DataFrame, x: str, y: str, by: Sequence[str], pad: float, replicates: int = 1000, seed: int = 0) -> DataFrame:
     fits = ols_fit(rows, x, y, by)
     reps = bootstrap_replicates(rows, x, y, by, replicates=replicates, seed=seed)
-    return bootstrap_band(reps, fits, by, points=100, pad=pad)
+    return bootstrap_band(reps, fits, residual_moments(rows, x, y, fits, by), by, points=100, pad=pad)
 
 
 def first_serve_margins(rows: DataFrame) -> DataFrame:
