@@ -27,9 +27,6 @@ from deuce.operators.profiling import (
 from deuce.operators.regression import bootstrap_band, bootstrap_replicates, ols_fit, regression_line, residual_moments, scatter_counts
 from deuce.operators.reshape import (
     categorical_columns,
-    classify_columns,
-    drop_first_token,
-    last_token,
     numeric_columns,
     rename_columns,
     unpivot_roles,
@@ -53,14 +50,11 @@ __all__ = [
     "check_not_null",
     "check_row_rules",
     "check_unique_key",
-    "classify_columns",
     "correlation_matrix",
     "describe_categorical",
     "describe_numeric",
-    "drop_first_token",
     "gaussian_kde",
     "histogram",
-    "last_token",
     "latest_per_key",
     "long_values",
     "mode_per_group",

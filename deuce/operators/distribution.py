@@ -14,6 +14,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from deuce.operators.quantiles import exact_quantiles
 
 
 def long_values(df: DataFrame, columns: Sequence[str]) -> DataFrame:
@@ -33,9 +34,10 @@ def auto_bins(values: DataFrame) -> DataFrame:
         F.count(F.lit(1)).cast("bigint").alias("n"),
         F.min("value").alias("min"),
         F.max("value").alias("max"),
-        F.percentile("value", [0.25, 0.75]).alias("_q"),
         F.stddev_samp("value").alias("std"),
     )
+    quartiles = exact_quantiles(values, F.col("variable"), F.col("value"), [0.25, 0.75])
+    stats = stats.join(quartiles.select(F.col("key").alias("variable"), F.col("quantiles").alias("_q")), "variable")
     n = F.col("n").cast("double")
     r = F.col("max") - F.col("min")
     iqr = F.col("_q")[1] - F.col("_q")[0]

@@ -47,17 +47,6 @@ def rename_columns(df: DataFrame, rule: Callable[[str], str] | Mapping[str, str]
     return df.withColumnsRenamed({k: v for k, v in mapping.items() if k != v})
 
 
-def last_token(name: str, sep: str = "_") -> str:
-    """Keep the last ``sep`` token of a name: 'winner_height' -> 'height'."""
-    return name.split(sep)[-1]
-
-
-def drop_first_token(name: str, sep: str = "_") -> str:
-    """Drop the first ``sep`` token when there is more than one."""
-    parts = name.split(sep)
-    return sep.join(parts[1:]) if len(parts) > 1 else name
-
-
 def is_numeric_field(field: T.StructField) -> bool:
     return isinstance(field.dataType, T.NumericType)
 
@@ -70,10 +59,3 @@ def numeric_columns(df: DataFrame) -> list[str]:
 def categorical_columns(df: DataFrame) -> list[str]:
     """Columns of any other type (text, dates, booleans), in schema order."""
     return [f.name for f in df.schema.fields if not is_numeric_field(f)]
-
-
-def classify_columns(df: DataFrame) -> DataFrame:
-    """One row per column: column_name and kind, 'numeric' or 'categorical'."""
-    spark = df.sparkSession
-    rows = [(f.name, "numeric" if is_numeric_field(f) else "categorical") for f in df.schema.fields]
-    return spark.createDataFrame(rows, "column_name string, kind string")

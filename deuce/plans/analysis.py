@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from deuce.operators.distribution import auto_bins, gaussian_kde, histogram, long_values
-from deuce.operators.profiling import correlation_matrix, describe_numeric, pearson
+from deuce.operators.profiling import correlation_matrix, describe_categorical, describe_numeric, pearson, profile_columns
 from deuce.operators.regression import bootstrap_band, bootstrap_replicates, ols_fit, regression_line, residual_moments, scatter_counts
 from deuce.operators.reshape import numeric_columns, unpivot_roles
 
@@ -86,12 +86,29 @@ def correlations(details: DataFrame, by: Sequence[str] = ()) -> DataFrame:
     return correlation_matrix(details, numeric_detail_columns(details, exclude=by), by=by)
 
 
+def full_analysis(details: DataFrame) -> dict[str, DataFrame]:
+    """Every summary and fitted line of an analysis table, by name.
+
+    ``details`` is read many times, so it should be a stored table.
+    """
+    heights = ols_fit(height_aces(details), "height", "aces", ["season", "type"])
+    return {
+        "column_profile": profile_columns(details),
+        "numeric_summary": describe(details),
+        "categorical_summary": describe_categorical(details),
+        "correlations": correlations(details),
+        "height_lines": regression_line(heights, ["season", "type"], points=100),
+        "first_serve_line": regression_line(first_serve_fit(first_serve(details)), points=100, pad=0.05),
+    }
+
+
 __all__ = [
     "band",
     "correlations",
     "describe",
     "first_serve",
     "first_serve_fit",
+    "full_analysis",
     "first_serve_histograms",
     "first_serve_kde",
     "fits_by",

@@ -7,6 +7,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from deuce.operators.reshape import rename_columns
 from deuce.plans.model import ROLES, STAT_NAMES
 
 PLAYER_FIELDS = [("name", "name"), ("hand", "hand"), ("height", "height"), ("ioc", "ioc"), ("birth_year", "birth_year")]
@@ -21,20 +22,14 @@ DETAIL_COLUMNS = (
 
 
 def _role_players(players: DataFrame, tag: str, with_season: bool) -> DataFrame:
-    cols = [F.col("player_id").alias(f"{tag}_id")] + [F.col(src).alias(f"{tag}_{dst}") for src, dst in PLAYER_FIELDS]
-    if with_season:
-        cols.append(F.col("season"))
-    return players.select(*cols)
+    season = ["season"] if with_season else []
+    named = players.select("player_id", *[F.col(src).alias(dst) for src, dst in PLAYER_FIELDS], *season)
+    return rename_columns(named, lambda c: c if c == "season" else f"{tag}_{c.removeprefix('player_')}")
 
 
 def _role_rankings(rankings: DataFrame, tag: str) -> DataFrame:
-    return rankings.select(
-        F.col("player_id").alias(f"{tag}_id"),
-        "tourney_id",
-        "season",
-        F.col("rank").alias(f"{tag}_rank"),
-        F.col("points").alias(f"{tag}_points"),
-    )
+    named = rankings.select("player_id", "tourney_id", "season", "rank", "points")
+    return rename_columns(named, {"player_id": f"{tag}_id", "rank": f"{tag}_rank", "points": f"{tag}_points"})
 
 
 def match_details(

@@ -20,12 +20,14 @@ from deuce.operators.regression import ols_fit, regression_line, scatter_counts
 from deuce.operators.reshape import unpivot_roles
 from deuce.operators.versions import attribute_runs
 from deuce.plans import analysis, deliveries, records, upkeep
+from deuce.plans.changes import delivery_changes
 from deuce.plans.details import match_details as join_details
-from deuce.plans.load import FeedBatches, apply_deliveries, load_seasons
+from deuce.plans.load import FeedBatches, apply_deliveries, load_batches, load_seasons
 from deuce.operators.constraints import Column, TableSpec
 from deuce.plans.model import ROLES, STAT_NAMES, TABLES, player_batches, player_birth_years, season_birth_years, tournament_batches
 from deuce.plans.prestige import player_prestige as prestige_of_players
 from deuce.plans.tables import SeasonTables
+from deuce.plans.winners import winner_predictions
 from deuce.session import scratch_name, scratch_path, stage_table
 from deuce.sources import feed
 from deuce.warehouse.store import Warehouse, WriteStopped
@@ -201,7 +203,10 @@ def typed_match_scan(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 
 def season_range_scan(spark: SparkSession, sf_dir: str, first: int = 2005, last: int = 2012) -> DataFrame:
-    return feed.typed_rows(feed.scan_feed(feed.season_range(match_rows(spark, sf_dir), first, last)))
+    """Typed rows of a season range, from the feed stored by season: other seasons' files stay closed."""
+    stored = scratch_path(spark, "feed-by-season")
+    feed.store_by_season(match_rows(spark, sf_dir), stored)
+    return feed.typed_rows(feed.scan_feed(feed.season_range(spark.read.parquet(stored), first, last)))
 
 
 def quarantine_bad_rows(spark: SparkSession, sf_dir: str) -> DataFrame:
@@ -264,7 +269,7 @@ def check_foreign_keys(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Fact rows of every season file whose tournament or player is not in
     the dimensions a full load stores."""
     tables = season_tables(spark, sf_dir)
-    found = _all_seasons(spark, sf_dir).foreign_key_violations(tables.tournaments, tables.players)
+    found = tables.feed.foreign_key_violations(tables.tournaments, tables.players)
     return found.select("season", "table_name", "column_name", "violations")
 
 
@@ -355,6 +360,12 @@ def player_prestige(spark: SparkSession, sf_dir: str) -> DataFrame:
     return prestige_of_players(tables.fact_rows("matches"), tables.players)
 
 
+def match_winner_model(spark: SparkSession, sf_dir: str, first_test_season: int = 2019) -> DataFrame:
+    """The chance each player had to win, by a model of the seasons before ``first_test_season``."""
+    tables = season_tables(spark, sf_dir)
+    return winner_predictions(tables.fact_rows("matches"), tables.players, tables.fact_rows("rankings"), first_test_season)
+
+
 def surface_speed_by_season(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Court speed: aces and first-serve points won per service point."""
     return records.surface_speed(_role_details(spark, sf_dir, ["aces", "first_serve_won", "serve_points"], ["season", "surface"]))
@@ -404,15 +415,31 @@ def reload_resent_seasons(spark: SparkSession, sf_dir: str) -> DataFrame:
     return current_warehouse(spark, sf_dir).table("matches")
 
 
+def resent_change_log(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Every stored record that a re-sent file added, removed or altered, file by file."""
+    resent = _resent_deliveries(spark, sf_dir)
+    rows = deliveries.delivered_rows(resent, match_rows(spark, sf_dir), resent_rows(spark, sf_dir))
+    return delivery_changes(loaded_warehouse(spark, sf_dir), rows, resent)
+
+
 def stored_details(warehouse: Warehouse, sort: bool = True) -> DataFrame:
     """The analysis table of what a warehouse holds now; all analyses take it."""
     names = ("matches", "tournaments", "players", "rankings")
     return join_details(*[warehouse.table(n) for n in names], sort=sort)
 
 
+def store_analysis(warehouse: Warehouse, folder: str) -> None:
+    """Analyse what a warehouse holds now, and write each result as a Parquet table of ``folder``."""
+    details = stage_table(stored_details(warehouse, sort=False), "details")
+    for name, result in analysis.full_analysis(details).items():
+        result.write.parquet(f"{folder}/{name}")
+
+
 def analyze_warehouse(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """The analysis table from the stored warehouse after the re-sent files."""
-    return stored_details(current_warehouse(spark, sf_dir))
+    """Run the whole analysis on the stored warehouse after the re-sent files; the analysis table."""
+    wh = current_warehouse(spark, sf_dir)
+    store_analysis(wh, scratch_path(spark, "analysis"))
+    return stored_details(wh)
 
 
 def _players_batch_of(spark: SparkSession, sf_dir: str, season: int) -> DataFrame:
@@ -533,11 +560,13 @@ def custom_table_job(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Load all seasons, then run a user-defined table job over the accepted
     seasons' typed rows; returns the table it stored."""
     wh = new_warehouse(spark)
-    raw = match_rows(spark, sf_dir)
-    report = load_seasons(wh, raw)
-    feed_batches = FeedBatches(raw, by=["season"])
-    job = upkeep.TableJob(PLAYER_SEASON_SERVE, player_season_serve)
-    job.run(wh, feed_batches, report.filter(F.col("status") == "loaded").select("season"))
+    typed = FeedBatches(match_rows(spark, sf_dir), by=["season"], persist=True)
+    try:
+        report = load_batches(wh, typed)
+        job = upkeep.TableJob(PLAYER_SEASON_SERVE, player_season_serve)
+        job.run(wh, typed, report.filter(F.col("status") == "loaded").select("season"))
+    finally:
+        typed.release()
     return wh.table("player_season_serve")
 
 

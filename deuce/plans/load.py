@@ -181,14 +181,19 @@ def load_seasons(warehouse: Warehouse, raw: DataFrame, first: int = 1991, last:
     partitions.  Every write is idempotent, so rerunning after a stop gives
     the same tables.  Returns the per-season report, already computed.
     """
-    warehouse.create()
     feed = FeedBatches(season_range(raw, first, last), by=["season"], persist=True)
     try:
-        report = feed.report().drop("raw_rows").checkpoint(eager=True)
-        accepted = report.filter(F.col("status") == "loaded").select("season")
-        apply_batches(warehouse, feed, accepted, ["season"])
+        return load_batches(warehouse, feed)
     finally:
         feed.release()
+
+
+def load_batches(warehouse: Warehouse, feed: FeedBatches) -> DataFrame:
+    """Load season batches that are typed already, as ``load_seasons`` does; the per-season report."""
+    warehouse.create()
+    report = feed.report().drop("raw_rows").checkpoint(eager=True)
+    accepted = report.filter(F.col("status") == "loaded").select("season")
+    apply_batches(warehouse, feed, accepted, ["season"])
     return report
 
 

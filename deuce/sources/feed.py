@@ -170,11 +170,24 @@ def quarantine_cells(raw: DataFrame) -> DataFrame:
 
 
 def season_range(raw: DataFrame, first: int, last: int) -> DataFrame:
-    """Raw rows of the season files whose season lies in [first, last]."""
-    season = season_from_file_name(F.col("file_name"))
+    """Raw rows of the season files whose season lies in [first, last].
+
+    Of a feed stored by season, only those seasons' files are opened.
+    """
+    season = F.col("season") if "season" in raw.columns else season_from_file_name(F.col("file_name"))
     return raw.filter(season.between(first, last))
 
 
+def store_by_season(raw: DataFrame, path: str) -> None:
+    """Write raw rows as a Parquet feed with one partition per season, which ``season_range`` can prune.
+
+    Rows are rebalanced by season first, so a small season gives one file and a
+    large one several.
+    """
+    named = raw.withColumn("season", season_from_file_name(F.col("file_name")))
+    named.hint("rebalance", "season").write.partitionBy("season").parquet(path)
+
+
 def missing_token_audit(raw: DataFrame) -> DataFrame:
     """Count, per column and token, the cells that spell a missing value."""
     cells = F.filter(

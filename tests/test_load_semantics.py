@@ -255,3 +255,26 @@ def test_stream_reads_only_the_files_that_arrived(spark, tmp_path, capsys):
     assert (initial.count(), resent.count()) == (3, 0)
     initial.explain("formatted")
     assert "matches_2001.csv" in capsys.readouterr().out.partition("PushedFilters")[2].partition("\n")[0]
+
+
+def test_analysis_is_made_from_the_stored_tables(spark):
+    """Each result of the analysis by hand, before and after a season is cleared."""
+    wh = _warehouse(spark)
+    load_seasons(wh, _raw_case(spark))
+
+    def results():
+        folder = scratch_path(spark, "analysis")
+        jobs.store_analysis(wh, folder)
+        names = ["column_profile", "numeric_summary", "categorical_summary", "correlations", "height_lines", "first_serve_line"]
+        return {n: spark.read.parquet(f"{folder}/{n}").collect() for n in names}
+
+    found = results()
+    assert {r["rows"] for r in found["column_profile"]} == {4} and len(found["column_profile"]) == 42
+    heights = next(r for r in found["numeric_summary"] if r["column_name"] == "winner_height")
+    assert (heights["count"], heights["min"], heights["q50"], heights["max"]) == (4, 175.0, 187.5, 190.0)
+    assert next(r for r in found["categorical_summary"] if r["column_name"] == "winner_name")["top"] == "Player 1"
+    assert next(r["r"] for r in found["correlations"] if (r["col_a"], r["col_b"]) == ("winner_aces", "winner_height")) == pytest.approx(0.9972, abs=1e-4)
+    assert {(r["season"], r["type"]) for r in found["height_lines"]} == {(2002, "winner"), (2002, "loser")}
+    assert found["first_serve_line"] == []
+    wh.clear_partition("matches", 2002)
+    assert {r["rows"] for r in results()["column_profile"]} == {2}

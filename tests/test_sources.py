@@ -5,7 +5,11 @@ from __future__ import annotations
 import os
 import tempfile
 
+from pyspark.sql import functions as F
+
+from deuce.session import scratch_path
 from deuce.sources import RAW_COLUMNS, read_season_csv, read_season_range_csv, scan_feed, typed_rows
+from deuce.sources.feed import season_range, store_by_season
 
 
 def _write(folder: str, season: int, columns: list[str], rows: list[dict]) -> None:
@@ -33,3 +37,12 @@ def test_csv_round_trip_by_header_and_range(spark):
     ranged = read_season_range_csv(spark, folder, 2002, 2003)
     assert sorted(r[0] for r in ranged.select("file_name").collect()) == ["matches_2002.csv", "matches_2003.csv"]
     assert read_season_range_csv(spark, folder, 2005, 2004).count() == 0
+
+
+def test_feed_stored_by_season_opens_only_the_range(spark):
+    rows = [(f"matches_{season}.csv", str(k)) for season in (2001, 2002, 2003) for k in range(season - 2000)]
+    path = scratch_path(spark, "feed")
+    store_by_season(spark.createDataFrame(rows, "file_name string, tourney_id string"), path)
+    found = season_range(spark.read.parquet(path), 2002, 2003)
+    assert sorted((r["file_name"], r["tourney_id"]) for r in found.collect()) == rows[1:]
+    assert {os.path.basename(os.path.dirname(f)) for f in found.select(F.input_file_name()).distinct().toPandas().iloc[:, 0]} == {"season=2002", "season=2003"}
