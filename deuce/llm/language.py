@@ -7,6 +7,7 @@ of place is summed; the language with the smallest sum wins.
 
 from __future__ import annotations
 
+import re
 from collections.abc import Iterator
 from functools import cache
 
@@ -19,6 +20,7 @@ from pyspark.sql.window import Window
 UNKNOWN = "und"
 EDGE = ord("_")
 PART = 1 << 20
+BLANK = re.compile(r"\s")
 
 
 @cache
@@ -46,9 +48,18 @@ def counted(grams: list[np.ndarray], times: list[np.ndarray]) -> tuple[np.ndarra
     return found, np.bincount(place, np.concatenate(times)).astype(np.int64)
 
 
+def stretches(text: str) -> Iterator[str]:
+    """A text in parts of about ``PART`` characters, cut at white space only, where no n-gram crosses."""
+    start = 0
+    while len(text) - start > PART and (blank := BLANK.search(text, start + PART)):
+        yield text[start : blank.start()]
+        start = blank.start()
+    yield text[start:]
+
+
 def text_counts(text: str) -> tuple[np.ndarray, np.ndarray]:
     """Distinct n-grams of a whole text and how often each occurs."""
-    parts = [np.unique(ngrams(text[i : i + PART]), return_counts=True) for i in range(0, max(len(text), 1), PART)]
+    parts = [np.unique(ngrams(part), return_counts=True) for part in stretches(text)]
     return parts[0] if len(parts) == 1 else counted(*map(list, zip(*parts, strict=True)))
 
 

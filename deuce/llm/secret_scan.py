@@ -9,14 +9,17 @@ functions and joins.
 
 from __future__ import annotations
 
+from collections.abc import Callable
 from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.window import Window
 
 from deuce.llm.staging import staged
 
 REACH = 400
+BLOCK = 256
 MASK = "[secret]"
 SPANS = "array<struct<start: int, rank: int, end: int, kind: string>>"
 
@@ -54,35 +57,105 @@ PARTS = (
 )
 
 
+def _blocks(items: Column, measure: Callable[[Column], Column]) -> Column:
+    """``items`` in blocks of up to ``BLOCK``: structs of the items and their measure.
+
+    Appending to an array copies it, so long lists are built block by block.
+    """
+
+    def block(k: Column) -> Column:
+        own = F.slice(items, k * BLOCK + 1, BLOCK)
+        return F.struct(own.alias("items"), measure(own).alias("measure"))
+
+    return F.transform(F.sequence(F.lit(0), F.floor((F.size(items) - 1) / BLOCK).cast("int")), block)
+
+
+def _named(value: Column, use: Callable[[Column], Column]) -> Column:
+    """``use`` applied to a value that is computed once, however often it is used."""
+    return F.transform(F.array(value), use)[0]
+
+
 def _spans(text: Column, rank: int, part: Part) -> Column:
     """Leftmost non-overlapping matches of one kind, in code points, end exclusive."""
     walk = F.lit(rf"(?s).*?(?:({part.pattern})|\z)")
     lengths = [F.transform(F.regexp_extract_all(text, walk, F.lit(g)), F.length) for g in (0, 1, 1 + part.value)]
-    found = F.aggregate(
-        F.arrays_zip(*[a.alias(n) for a, n in zip(lengths, ("whole", "match", "value"), strict=True)]),
-        F.struct(F.lit(0).alias("at"), F.array().cast(SPANS).alias("spans")),
-        lambda seen, step: F.struct(
-            (seen["at"] + step["whole"]).alias("at"),
-            F.when(
-                (step["match"] > 0) & (step["value"] >= part.least),
-                F.concat(
-                    seen["spans"],
-                    F.array(
-                        F.struct(
-                            (seen["at"] + step["whole"] - step["match"]).alias("start"),
-                            F.lit(rank).alias("rank"),
-                            (seen["at"] + step["whole"]).alias("end"),
-                            F.lit(part.kind).alias("kind"),
-                        )
+    steps = F.arrays_zip(*[a.alias(n) for a, n in zip(lengths, ("whole", "match", "value"), strict=True)])
+
+    def placed(steps: Column, start: Column) -> Column:
+        return F.aggregate(
+            steps,
+            F.struct(start.alias("at"), F.array().cast(SPANS).alias("spans")),
+            lambda seen, step: F.struct(
+                (seen["at"] + step["whole"]).alias("at"),
+                F.when(
+                    (step["match"] > 0) & (step["value"] >= part.least),
+                    F.concat(
+                        seen["spans"],
+                        F.array(
+                            F.struct(
+                                (seen["at"] + step["whole"] - step["match"]).alias("start"),
+                                F.lit(rank).alias("rank"),
+                                (seen["at"] + step["whole"]).alias("end"),
+                                F.lit(part.kind).alias("kind"),
+                            )
+                        ),
                     ),
+                )
+                .otherwise(seen["spans"])
+                .alias("spans"),
+            ),
+            lambda seen: seen["spans"],
+        )
+
+    def length(steps: Column) -> Column:
+        return F.aggregate(steps, F.lit(0), lambda total, step: total + step["whole"])
+
+    def joined(blocks: Column) -> Column:
+        def start(k: Column) -> Column:
+            return F.aggregate(F.slice(blocks, F.lit(1), k), F.lit(0), lambda total, block: total + block["measure"])
+
+        return F.flatten(F.transform(blocks, lambda block, k: placed(block["items"], start(k))))
+
+    found = _named(steps, lambda steps: _named(_blocks(steps, length), joined))
+    return F.when(text.rlike(part.pattern), found).otherwise(F.array().cast(SPANS))
+
+
+def _masked(text: Column, spans: Column) -> Column:
+    """``text`` with each run of overlapping ``spans``, which are in order of start, replaced by ``MASK``."""
+
+    def last(spans: Column) -> Column:
+        return F.array_max(F.transform(spans, lambda s: s["end"]))
+
+    def covered(stretch: Column, spans: Column, start: Column) -> Column:
+        """The stretch of text from ``start`` to the last end, masked."""
+        return F.aggregate(
+            spans,
+            F.struct(start.alias("at"), F.array().cast("array<string>").alias("out")),
+            lambda seen, s: F.struct(
+                F.greatest(seen["at"], s["end"]).alias("at"),
+                F.when(s["start"] < seen["at"], seen["out"])
+                .otherwise(F.concat(seen["out"], F.array(F.substring(stretch, seen["at"] - start + 1, s["start"] - seen["at"]), F.lit(MASK))))
+                .alias("out"),
+            ),
+            lambda seen: F.array_join(seen["out"], ""),
+        )
+
+    def joined(blocks: Column) -> Column:
+        def reached(k: Column) -> Column:
+            return F.aggregate(F.slice(blocks, F.lit(1), k), F.lit(0), lambda end, block: F.greatest(end, block["measure"]))
+
+        def block_text(block: Column, k: Column) -> Column:
+            return _named(
+                reached(k),
+                lambda start: _named(
+                    F.substring(text, start + 1, F.greatest(block["measure"] - start, F.lit(0))), lambda stretch: covered(stretch, block["items"], start)
                 ),
             )
-            .otherwise(seen["spans"])
-            .alias("spans"),
-        ),
-        lambda seen: seen["spans"],
-    )
-    return F.when(text.rlike(part.pattern), found).otherwise(F.array().cast(SPANS))
+
+        rest = F.substring(text, reached(F.size(blocks)) + 1, F.length(text))
+        return F.concat(F.array_join(F.transform(blocks, block_text), ""), rest)
+
+    return _named(_blocks(spans, last), joined)
 
 
 def _found(docs: DataFrame, id_col: str, text_col: str) -> DataFrame:
@@ -105,13 +178,18 @@ def _linked(found: DataFrame, reach: int) -> DataFrame:
 
     Parts are joined by text and stretch of ``reach`` characters; per stretch
     and role only the first and last start matter, so a text with very many
-    parts gives no more rows than parts.
+    parts gives no more rows than parts.  A string within another finding, other than an
+    address, belongs to that finding and completes nothing, so no string is two parts.
     """
+    before = Window.partitionBy("id", "text_key").orderBy("span.start", F.desc("span.end"), "span.rank").rowsBetween(Window.unboundedPreceding, -1)
     role = F.create_map(*[F.lit(x) for p in PARTS for x in (p.kind, p.role)])
     needs = F.create_map(*[x for p in PARTS if p.needs for x in (F.lit(p.kind), F.array(*map(F.lit, p.needs)))])
     parts = (
         found.where("size(weak) > 0 and size(strong) + size(weak) > 1")
         .select("id", "text_key", F.explode(F.concat("strong", "weak")).alias("span"))
+        .distinct()
+        .withColumn("taken", F.max(F.when(F.col("span.kind") != "endpoint", F.col("span.end"))).over(before))
+        .where("taken is null or taken <= span.start or span.kind = 'endpoint'")
         .withColumn("stretch", F.floor(F.col("span.start") / reach))
     )
     marks = (
@@ -166,21 +244,10 @@ def redact_secrets(docs: DataFrame, id_col: str = "doc_id", text_col: str = "tex
     hits = _with_links(_found(docs, id_col, text_col), reach).where("size(spans) > 0")
     hits = staged(hits.select("id", "text_key", "spans").distinct(), "secret-spans")
     text = F.col(f"row.{text_col}")
-    masked = F.aggregate(
-        "spans",
-        F.struct(F.lit(0).alias("at"), F.array().cast("array<string>").alias("out")),
-        lambda seen, s: F.struct(
-            F.greatest(seen["at"], s["end"]).alias("at"),
-            F.when(s["start"] < seen["at"], seen["out"])
-            .otherwise(F.concat(seen["out"], F.array(F.substring(text, seen["at"] + 1, s["start"] - seen["at"]), F.lit(MASK))))
-            .alias("out"),
-        ),
-        lambda seen: F.concat(F.array_join(seen["out"], ""), F.substring(text, seen["at"] + 1, F.length(text))),
-    )
     rows = docs.select(F.struct("*").alias("row"))
     same = F.col(f"row.{id_col}").eqNullSafe(hits["id"]) & (F.xxhash64(text) == hits["text_key"])
     return (
         rows.join(hits, same, "left")
-        .withColumn("masked", F.when(F.col("spans").isNull(), text).otherwise(masked))
+        .withColumn("masked", F.when(F.col("spans").isNull(), text).otherwise(_masked(text, F.col("spans"))))
         .select(*[F.col("masked").alias(c) if c == text_col else F.col(f"row.`{c}`").alias(c) for c in docs.columns])
     )

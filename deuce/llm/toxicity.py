@@ -3,7 +3,8 @@
 Only documents carry labels.  Each sentence gets its own probability from its
 words, and a document is toxic if any sentence is: one minus the product of the
 sentences' chances to be clean.  A sentence counts only with what it adds to one
-without any known feature, so length alone makes no document toxic.  Fitting that
+without any known feature, and the more sentences have some, the less each counts, so
+length alone makes no document toxic.  Fitting that
 product to the document labels teaches the model which sentences are to blame.
 """
 
@@ -24,6 +25,7 @@ from deuce.llm.staging import staged
 SENTENCE = re.compile(r"[^.!?\n]+")
 WORD = re.compile(r"[^\W\d_]+")
 STEMS = (3, 4, 5)
+FULL_WEIGHT = 10
 
 
 def sentence_words(sentence: str) -> set[str]:
@@ -58,19 +60,25 @@ class ToxicityModel:
     bias: float
 
     def scorer(self) -> Callable[[str | None], tuple[float, list[tuple[int, int, float]]]]:
-        """Function from a text to its probability and the (start, end, probability) of sentences over one half."""
+        """Function from a text to its probability and the (start, end, probability) of sentences over one half.
+
+        In a text with more than ``FULL_WEIGHT`` sentences of some suspicion, each one's odds are divided by how
+        many times more there are.  Harmless text then adds up to the same, however long it is.
+        """
         weight = WordWeights(self.weights)
         plain = math.log1p(math.exp(self.bias))
 
         def score(text: str | None) -> tuple[float, list[tuple[int, int, float]]]:
-            clean, found = 0.0, []
+            clean, found, suspicious = 0.0, [], []
             for part in SENTENCE.finditer(text or ""):
-                clean = clean or -plain
+                clean = -plain
                 odds = min(self.bias + sum(map(weight.__getitem__, sentence_words(part[0]))), 30.0)
                 if odds > self.bias:
-                    clean -= math.log1p(math.exp(odds)) - plain
+                    suspicious.append(odds)
                 if odds > 0:
                     found.append((part.start(), part.end(), 1 / (1 + math.exp(-odds))))
+            less = math.log(max(1, len(suspicious) / FULL_WEIGHT))
+            clean -= sum(max(0.0, math.log1p(math.exp(odds - less)) - plain) for odds in suspicious)
             return -math.expm1(clean), found
 
         return score

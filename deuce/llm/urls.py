@@ -24,7 +24,8 @@ UPPER, LOWER = "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz"
 TAG = re.compile(r"<[^>]*>")
 WORD = re.compile(r"[a-z]+")
 TOKEN = re.compile(r"[^\W\d_]+|\d+")
-LONGEST = 24
+# A host name's labels have 63 characters at most, so no longer word can be part of one.
+LONGEST = 63
 
 
 def address_parts(url: Column) -> tuple[Column, Column]:
@@ -61,12 +62,15 @@ class WordSplitter:
     def split(self, name: str) -> list[str]:
         """Words of ``name``; letters of no known word stay together as cheaply as they can."""
         best: list[tuple[float, int]] = [(0.0, 0)]
+        unknown = math.log(10 * self.total)
+        # The cheapest place for an unknown stretch to begin, whatever its length: each letter costs the same.
+        begin = (math.inf, 0)
         for end in range(1, len(name) + 1):
-            options = []
+            begin = min(begin, (best[end - 1][0] - 2.5 * (end - 1), end - 1))
+            options = [(begin[0] + 2.5 * end + unknown, begin[1])]
             for start in range(max(0, end - self.longest), end):
-                word = name[start:end]
-                unknown = math.log(10 * self.total) + 2.5 * len(word)
-                options.append((best[start][0] + self.cost.get(word, unknown), start))
+                if cost := self.cost.get(name[start:end]):
+                    options.append((best[start][0] + cost, start))
             best.append(min(options))
         words, end = [], len(name)
         while end:

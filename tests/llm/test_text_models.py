@@ -7,6 +7,7 @@ import re
 import pytest
 from pyspark.sql import functions as F
 
+from deuce.llm import language as language_module
 from deuce.llm.language import language, learn_profiles
 from deuce.llm.licenses import TokenAutomaton, license_matches
 from deuce.llm.queries import URL_RULES, document_languages, license_report, url_verdicts
@@ -197,3 +198,19 @@ def test_model_blocks_hosts_made_of_words_seen_in_blocked_ones(spark):
     judged = judge_urls(pages, [("block", "bad/"), ("allow", "good/")]).where("page_id >= 100").collect()
     assert {r.page_id: r.verdict for r in judged} == {100: "block", 101: "allow", 102: "allow", 103: "allow"}
     assert judge_urls(pages.limit(0), URL_RULES).count() == 0
+
+
+def test_unknown_names_stay_whole_and_long_words_are_found():
+    long = "donaudampfschifffahrtsgesellschaft"
+    splitter = WordSplitter({"cat": 5, "dog": 5, long: 1})
+    assert splitter.split("zzzzzzzzzz" * 3) == ["zzzzzzzzzz" * 3]
+    assert splitter.split("catdog" + long) == ["cat", "dog", long]
+    assert splitter.split("catzzzzzzzzzzzzzz") == ["cat", "zzzzzzzzzzzzzz"]
+
+
+def test_parts_of_a_long_text_cut_no_word(monkeypatch):
+    text = "ein kleiner satz\nund noch\u3000einer  " * 50 + "x" * 40
+    whole = [a.tolist() for a in language_module.text_counts(text)]
+    monkeypatch.setattr(language_module, "PART", 7)
+    assert len(list(language_module.stretches(text))) > 50
+    assert [a.tolist() for a in language_module.text_counts(text)] == whole

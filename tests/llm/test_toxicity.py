@@ -2,11 +2,13 @@
 
 from __future__ import annotations
 
+import random
+
 import pytest
 from pyspark.sql import functions as F
 
-from deuce.llm.queries import toxicity_scores
-from deuce.llm.toxicity import toxicity, train_toxicity
+from deuce.llm.queries import toxicity_scores, trained_toxicity
+from deuce.llm.toxicity import SENTENCE, toxicity, train_toxicity
 
 
 def test_held_out_documents_are_told_apart(spark, data_dir):
@@ -18,6 +20,13 @@ def test_held_out_documents_are_told_apart(spark, data_dir):
     assert len(toxic) > 50
     assert sum(s >= 0.7 for s in toxic) / len(toxic) > 0.8
     assert sum(s >= 0.7 for s in clean) / len(clean) < 0.01
+    # Clean texts strung together to 100,000 sentences are still clean.
+    ids = spark.createDataFrame([(r.doc_id,) for r in rows if not r.toxic and r.score < 0.7], "doc_id long")
+    texts = spark.read.parquet(f"{path}/documents.parquet").join(ids, "doc_id").select("text").collect()
+    sentences = [m[0] for t in texts for m in SENTENCE.finditer(t.text or "")]
+    score = trained_toxicity(spark, path).scorer()
+    for count in (1000, 10_000, 100_000):
+        assert score(".".join(random.Random(count).choices(sentences, k=count)))[0] < 0.7
 
 
 def test_offending_sentence_is_located_from_document_labels_alone(spark):
