@@ -22,7 +22,7 @@ MAX_PATTERNS = 100_000
 
 
 class FlowNetwork:
-    """Minimum-cost flow by cheapest augmenting paths, for networks of pattern size."""
+    """Minimum-cost flow, sent along all cheapest paths at once, for networks of pattern size."""
 
     def __init__(self) -> None:
         self.arcs: list[list] = []
@@ -36,10 +36,14 @@ class FlowNetwork:
         return len(self.arcs) - 2
 
     def run(self, start, end) -> None:
-        """Send as much as fits, always along a cheapest path."""
+        """Send as much as fits, always along cheapest paths.
+
+        Each round searches once and then fills every path of the least cost, so
+        there are as many rounds as different path costs, however many patterns.
+        """
         level = dict.fromkeys(self.leaving, 0)
         while True:
-            cost, came, queue, count = {start: 0}, {}, [(0, 0, start)], 0
+            cost, queue, count = {start: 0}, [(0, 0, start)], 0
             while queue:
                 far, _, node = heappop(queue)
                 if far > cost[node]:
@@ -48,21 +52,55 @@ class FlowNetwork:
                     other, room, price = self.arcs[k]
                     reached = far + price + level[node] - level[other]
                     if room > 0 and reached < cost.get(other, float("inf")):
-                        cost[other], came[other], count = reached, k, count + 1
+                        cost[other], count = reached, count + 1
                         heappush(queue, (reached, count, other))
-            if end not in came:
+            if end not in cost:
                 return
             highest = max(cost.values())
             for node in level:
                 level[node] += cost.get(node, highest)
-            path, node = [], end
-            while node != start:
-                path.append(came[node])
-                node = self.arcs[came[node] ^ 1][0]
-            sent = min(self.arcs[k][1] for k in path)
-            for k in path:
-                self.arcs[k][1] -= sent
-                self.arcs[k ^ 1][1] += sent
+            while steps := self._steps(start, end, level):
+                self._fill(start, end, level, steps)
+
+    def _cheapest(self, k: int, node, level: dict) -> bool:
+        other, room, price = self.arcs[k]
+        return room > 0 and price + level[node] == level[other]
+
+    def _steps(self, start, end, level: dict) -> dict:
+        """How many arcs of cheapest paths lead to each node; empty if none reaches ``end``."""
+        steps, queue = {start: 0}, [start]
+        for node in queue:
+            for k in self.leaving[node]:
+                other = self.arcs[k][0]
+                if other not in steps and self._cheapest(k, node, level):
+                    steps[other] = steps[node] + 1
+                    queue.append(other)
+        return steps if end in steps else {}
+
+    def _fill(self, start, end, level: dict, steps: dict) -> None:
+        """Send what fits along the shortest of the cheapest paths, looking at each arc once."""
+        untried = {node: list(self.leaving[node]) for node in steps}
+        path, node = [], start
+        while True:
+            if node == end:
+                sent = min(self.arcs[k][1] for k in path)
+                for k in path:
+                    self.arcs[k][1] -= sent
+                    self.arcs[k ^ 1][1] += sent
+                path, node = [], start
+            elif not untried[node]:
+                if node == start:
+                    return
+                node = self.arcs[path.pop() ^ 1][0]
+                untried[node].pop()
+            else:
+                k = untried[node][-1]
+                other = self.arcs[k][0]
+                if steps.get(other) == steps[node] + 1 and self._cheapest(k, node, level):
+                    path.append(k)
+                    node = other
+                else:
+                    untried[node].pop()
 
     def flow(self, arc: int) -> int:
         return self.arcs[arc ^ 1][1]

@@ -12,7 +12,10 @@ import re
 from collections import Counter
 from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
+from itertools import batched
+from zlib import crc32
 
+import numpy as np
 import pandas as pd
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -26,6 +29,10 @@ WORD = re.compile(r"[a-z]+")
 TOKEN = re.compile(r"[^\W\d_]+|\d+")
 # A host name's labels have 63 characters at most, so no longer word can be part of one.
 LONGEST = 63
+# Size of the model: words share their odds with those of the same checksum modulo this number.
+BUCKETS = 1 << 20
+# Words of up to this many letters occur in most hosts, so their rows are dealt over several join keys.
+SHORT, COPIES = 3, 16
 
 
 def address_parts(url: Column) -> tuple[Column, Column]:
@@ -80,100 +87,133 @@ class WordSplitter:
         return words[::-1]
 
 
-class AddressWords(dict):
-    """Words of an address's host and path; hosts seen before are kept, up to ``limit``."""
+def address_words(host_words: str, path: str) -> Iterator[int]:
+    """Buckets of the words of an address's split host and of its path; all numbers count as one word."""
+    for word in host_words.replace(".", " ").split():
+        yield crc32(b"host:" + word.encode()) % BUCKETS
+    for word in TOKEN.findall(path.lower()):
+        yield crc32(b"path:" + (b"0" if word.isdigit() else word.encode())) % BUCKETS
 
-    def __init__(self, splitter: WordSplitter, limit: int = 100_000) -> None:
-        super().__init__()
-        self.splitter, self.limit = splitter, limit
 
-    def __missing__(self, host: str) -> list[str]:
-        if len(self) >= self.limit:
-            self.clear()
-        self[host] = found = [
-            "host:" + w for t in TOKEN.findall(host) for w in (["0"] if t.isdigit() else self.splitter.split(t))
-        ]
-        return found
-
-    def words(self, host: str, path: str) -> list[str]:
-        return self[host] + ["path:" + ("0" if t.isdigit() else t) for t in TOKEN.findall(path.lower())]
-
-
-@dataclass(frozen=True)
-class AddressModel:
-    """Word frequencies to split by, their total, and each word's log-odds to be blocked."""
-
-    counts: dict[str, int]
-    total: int
-    odds: dict[str, float]
-    prior: float
-
-
-def learn_vocabulary(pages: DataFrame, html_col: str, hosts: DataFrame) -> tuple[dict[str, int], int]:
-    """Counts of the words in all pages' visible text that occur inside some host, and the total of all words.
-
-    No other word can take part in splitting one of the ``hosts`` (column host).
-    """
+def page_words(pages: DataFrame, html_col: str) -> DataFrame:
+    """Return (word, n) for the words in all pages' visible text; the empty word holds the total."""
 
     def count(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for frame in frames:
             found: Counter = Counter()
             for html in frame["html"]:
                 found.update(WORD.findall(TAG.sub(" ", html).lower()))
+            found[""] = found.total()
             yield pd.DataFrame(found.items(), columns=["word", "n"])
 
-    def inside(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        for frame in frames:
-            runs = {run for host in frame["host"] for run in WORD.findall(host)}
-            found = {run[a:b] for run in runs for a in range(len(run)) for b in range(a + 1, min(a + LONGEST, len(run)) + 1)}
-            yield pd.DataFrame({"word": list(found)}, dtype=object)
-
-    words = (
-        pages.select(F.col(html_col).alias("html"))
-        .where("html is not null")
+    return (
+        pages.select(F.coalesce(html_col, F.lit("")).alias("html"))
         .mapInPandas(count, "word string, n long")
         .groupBy("word")
         .agg(F.sum("n").alias("n"))
         .where(F.length("word") <= LONGEST)
     )
-    words = staged(words, "page-words")
-    parts = hosts.select("host").distinct().mapInPandas(inside, "word string").distinct()
-    counts = {r["word"]: r["n"] for r in words.join(parts, "word", "left_semi").collect()}
-    return counts, words.agg(F.sum("n")).first()[0] or 0
 
 
-def train_addresses(judged: DataFrame, counts: dict[str, int], total: int) -> AddressModel:
-    """Learn from addresses (host, path, rule, verdict) that rules decide.
+def split_hosts(hosts: DataFrame, words: DataFrame) -> DataFrame:
+    """Add host_words to distinct ``hosts``: words parted by blanks, and labels by dots as in the host.
+
+    Every part of a host is looked up in ``words`` (of ``page_words``) by a join,
+    so a task holds only the words that its own hosts contain.
+    """
+
+    def parts(keys: pd.Series, names: pd.Series) -> Iterator[tuple[int, str]]:
+        for key, host in zip(keys, names, strict=True):
+            yield key, ""
+            for run in WORD.findall(host):
+                for a in range(len(run)):
+                    for b in range(a + 1, min(a + LONGEST, len(run)) + 1):
+                        yield key, run[a:b]
+
+    def inside(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for frame in frames:
+            for some in batched(parts(frame["key"], frame["host"]), 100_000):
+                yield pd.DataFrame(set(some), columns=["key", "word"])
+
+    @F.pandas_udf("string")
+    def split(names: pd.Series, words: pd.Series, counts: pd.Series) -> pd.Series:
+        found = []
+        for host, inner, sizes in zip(names, words, counts, strict=True):
+            known = dict(zip(inner, sizes, strict=True))
+            splitter = WordSplitter(known, known.pop(""))
+            labels = [[["0"] if t.isdigit() else splitter.split(t) for t in TOKEN.findall(label)] for label in host.split(".")]
+            found.append(".".join(" ".join(w for ws in label for w in ws) for label in labels))
+        return pd.Series(found, dtype=object)
+
+    # Hosts whose keys collide share their lists, which is harmless: no split uses a word from outside the host.
+    keyed = hosts.withColumn("key", F.xxhash64("host"))
+    short = F.length("word") <= SHORT
+    looked_up = keyed.select("key", "host").mapInPandas(inside, "key long, word string")
+    looked_up = looked_up.withColumn("copy", F.when(short, F.pmod("key", F.lit(COPIES))).otherwise(0).cast("int"))
+    copied = words.withColumn("copy", F.explode(F.sequence(F.lit(0), F.when(short, COPIES - 1).otherwise(0))))
+    known = looked_up.join(copied, ["word", "copy"]).groupBy("key").agg(F.collect_set(F.struct("word", "n")).alias("known"))
+    return keyed.join(known, "key").select(*hosts.columns, split("host", "known.word", "known.n").alias("host_words"))
+
+
+def with_host_words(addresses: DataFrame, hosts: DataFrame) -> DataFrame:
+    """Join ``addresses`` with the split ``hosts`` (host, addresses, host_words).
+
+    Hosts of over a thousandth of all addresses, so fewer than a thousand, are
+    broadcast; no key of the shuffled join is larger than that.
+    """
+    total = hosts.agg(F.sum("addresses")).first()[0] or 0
+    often = F.col("addresses") * 1000 > total
+    common = F.broadcast(hosts.where(often).drop("addresses"))
+    rest = addresses.join(common.select("host"), "host", "left_anti").join(hosts.where(~often).drop("addresses"), "host")
+    return addresses.join(common, "host").unionByName(rest)
+
+
+@dataclass(frozen=True)
+class AddressModel:
+    """Log-odds to be blocked: of each bucket of words, and before any word is seen."""
+
+    odds: np.ndarray
+    prior: float
+
+    def score(self, host_words: str, path: str) -> float:
+        return self.prior + sum(float(self.odds[k]) for k in address_words(host_words, path))
+
+
+def train_addresses(judged: DataFrame) -> AddressModel:
+    """Learn from addresses (host_words, path, rule, verdict) that rules decide.
 
     An address teaches only with what its rule didn't look at, so the model
     learns words instead of repeating the rules.  Counts cover all addresses and
-    all their words.
+    all their words; their size is fixed by ``BUCKETS``.
     """
 
     def count(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        reader = AddressWords(WordSplitter(counts, total))
+        seen = np.zeros((BUCKETS + 1, 2), np.int64)
         for frame in frames:
-            found: dict[str, list[int]] = {"": [0, 0]}
-            for host, path, rule, verdict in frame.itertuples(index=False):
+            for host_words, path, rule, verdict in frame.itertuples(index=False):
                 name, _, start = rule.partition("/")
-                rest = reader.words(host[: len(host) - len(name)], path[1 + len(start) :])
-                for word in ["", *rest]:
-                    found.setdefault(word, [0, 0])[verdict == "block"] += 1
-            yield pd.DataFrame([(w, *n) for w, n in found.items()], columns=["word", "allow", "block"])
-
-    rows = (
+                labels = host_words.split(".")
+                rest = ".".join(labels[: len(labels) - len(name.split("."))])
+                for k in (BUCKETS, *address_words(rest, path[1 + len(start) :])):
+                    seen[k, int(verdict == "block")] += 1
+        used = np.flatnonzero(seen.any(axis=1))
+        yield pd.DataFrame({"bucket": used, "allow": seen[used, 0], "block": seen[used, 1]})
+
+    counts = (
         judged.where("rule is not null")
-        .select("host", "path", "rule", "verdict")
-        .mapInPandas(count, "word string, allow long, block long")
-        .groupBy("word")
+        .select("host_words", "path", "rule", "verdict")
+        .mapInPandas(count, "bucket int, allow long, block long")
+        .groupBy("bucket")
         .agg(F.sum("allow").alias("allow"), F.sum("block").alias("block"))
-        .collect()
+        .toArrow()
     )
-    seen = {r["word"]: (r["allow"], r["block"]) for r in rows}
-    allow, block = seen.pop("", (0, 0))
-    totals = [sum(n[k] for n in seen.values()) + len(seen) for k in (0, 1)]
-    odds = {w: math.log((b + 1) / totals[1]) - math.log((a + 1) / totals[0]) for w, (a, b) in seen.items()}
-    return AddressModel(counts, total, odds, math.log((block + 1) / (allow + 1)))
+    seen = np.zeros((BUCKETS + 1, 2))
+    seen[counts["bucket"].to_numpy()] = np.column_stack([counts["allow"].to_numpy(), counts["block"].to_numpy()])
+    (allow, block), words = seen[BUCKETS], seen[:BUCKETS]
+    used = words.any(axis=1)
+    shares = np.log((words + 1) / (words.sum(axis=0) + max(1, used.sum())))
+    odds = np.where(used, shares[:, 1] - shares[:, 0], 0.0).astype(np.float32)
+    return AddressModel(odds, math.log((block + 1) / (allow + 1)))
 
 
 def judge_urls(
@@ -184,22 +224,24 @@ def judge_urls(
     ``rules`` are (allow or block, host/path); the longest fitting one decides.
     Otherwise the verdict is the model's: block if the score, the log-odds of the
     address's words, is above 0.  Words the model doesn't know count for nothing,
-    and an address without any host and path is allowed.
+    and an address without any host and path is allowed.  Repeated rows are
+    judged alike and all returned; an empty table gives an empty one.
     """
     host, path = address_parts(F.col(url_col))
     parts = pages.select(F.col(id_col), host.alias("host"), path.alias("path"))
     parts = parts.withColumn("found", matching_rule(F.col("host"), F.col("path"), rules)).select(
         id_col, "host", "path", "found.rule", "found.verdict"
     )
-    model = train_addresses(parts, *learn_vocabulary(pages, html_col, parts))
+    hosts = parts.groupBy("host").agg(F.count(F.lit(1)).alias("addresses"))
+    hosts = staged(split_hosts(hosts, page_words(pages, html_col)), "host-words")
+    parts = staged(with_host_words(parts, hosts), "addresses")
+    model = train_addresses(parts)
 
     @F.pandas_udf("double")
-    def scored(hosts: pd.Series, paths: pd.Series) -> pd.Series:
-        reader = AddressWords(WordSplitter(model.counts, model.total))
-        return pd.Series(
-            [model.prior + sum(model.odds.get(w, 0.0) for w in reader.words(h, p)) if h or p else -math.inf for h, p in zip(hosts, paths, strict=True)],
-            dtype=float,
-        )
+    def scored(hosts: pd.Series, host_words: pd.Series, paths: pd.Series) -> pd.Series:
+        rows = zip(hosts, host_words, paths, strict=True)
+        return pd.Series([model.score(w, p) if h or p else -math.inf for h, w, p in rows], dtype=float)
 
     judged = F.when(F.col("score") > 0, "block").otherwise("allow")
-    return parts.withColumn("score", scored("host", "path")).withColumn("verdict", F.coalesce("verdict", judged))
+    scores = parts.withColumn("score", scored("host", "host_words", "path"))
+    return scores.select(id_col, "host", "path", "rule", F.coalesce("verdict", judged).alias("verdict"), "score")

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import re
 from itertools import product
+from random import Random
 
 import pytest
 from pyspark.sql import functions as F
@@ -33,6 +34,18 @@ def test_flow_costs_no_more_than_any_other_routing():
     assert cost(*found) == min(cost(*x) for x in possible)
 
 
+def test_many_overlapping_patterns_are_routed_fully():
+    draw = Random(5)
+    patterns = {tuple(sorted(draw.sample(range(40), draw.randint(1, 6)))) for _ in range(2000)}
+    capacity = {p: draw.randint(1, 10_000) for p in patterns}
+    quota = dict.fromkeys(range(40), sum(capacity.values()) // 30)
+    flows = route_tokens(capacity, quota, 3)
+    for source, tokens in quota.items():
+        assert sum(n for (_, s), n in flows.items() if s == source) == tokens
+    passes = {p: sum(flows[p, s] for s in p) / n for p, n in capacity.items()}
+    assert max(passes.values()) <= 2 and min(passes.values()) >= 1
+
+
 def test_shares_over_the_cap_are_shared_again():
     assert capped_shares({"a": 1, "b": 100}, {"a": 3, "b": 1}, 50, 2) == {"a": 2, "b": 48}
     assert capped_shares({}, {}, 0, 2) == {}

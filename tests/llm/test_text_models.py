@@ -11,7 +11,7 @@ from deuce.llm import language as language_module
 from deuce.llm.language import language, learn_profiles
 from deuce.llm.licenses import TokenAutomaton, license_matches
 from deuce.llm.queries import URL_RULES, document_languages, license_report, url_verdicts
-from deuce.llm.urls import WordSplitter, judge_urls, learn_vocabulary
+from deuce.llm.urls import WordSplitter, judge_urls, page_words, split_hosts, with_host_words
 
 PHRASES = {"mit": ["mit", "license"], "apache": ["apache", "license"], "gpl": ["general", "public", "license"]}
 
@@ -182,11 +182,19 @@ def test_names_are_split_into_likely_words():
 def test_rare_page_words_inside_hosts_are_known(spark):
     letters = "abcdefghij"
     common = " ".join("q" + "".join(letters[int(d)] for d in str(n)) for n in range(60_000))
-    rows = [("http://zebrafarm.org/", f"{common} {common} zebra farm"), ("http://x.org/", None)]
-    pages = spark.createDataFrame(rows, "url string, html string").withColumn("host", F.regexp_extract("url", "//([^/]*)", 1))
-    counts, total = learn_vocabulary(pages, "html", pages)
-    assert (counts, total) == ({"zebra": 1, "farm": 1}, 120_002)
-    assert WordSplitter(counts, total).split("zebrafarm") == ["zebra", "farm"]
+    pages = spark.createDataFrame([(f"<b>{common}</b> {common} zebra farm",), (None,)], "html string")
+    hosts = spark.createDataFrame([("zebrafarm.my-farm24.org",), ("",)], "host string")
+    words = page_words(pages, "html")
+    assert words.where("word = ''").first().n == 120_002
+    split = {r.host: r.host_words for r in split_hosts(hosts, words).collect()}
+    assert split == {"zebrafarm.my-farm24.org": "zebra farm.my farm 0.org", "": ""}
+
+
+def test_frequent_and_rare_hosts_keep_all_their_addresses(spark):
+    addresses = spark.range(3000).selectExpr("id", "if(id % 3 = 0, 'hot', concat('h', id)) as host")
+    hosts = addresses.groupBy("host").agg(F.count("*").alias("addresses")).withColumn("host_words", F.upper("host"))
+    joined = with_host_words(addresses, hosts).collect()
+    assert sorted(r.id for r in joined) == list(range(3000)) and all(r.host_words == r.host.upper() for r in joined)
 
 
 def test_model_blocks_hosts_made_of_words_seen_in_blocked_ones(spark):
