@@ -14,6 +14,7 @@ from collections.abc import Sequence
 
 from deuce.functions.missing import MISSING_TOKENS
 from deuce.functions.parsing import DECIMAL_PATTERN, INTEGER_PATTERN, LARGEST_NUMBER
+from deuce.functions.scores import SET_PATTERN
 from deuce.plans.details import DETAIL_COLUMNS
 from deuce.plans.model import ROLES, STAT_NAMES, TABLES
 from deuce.sources.feed import DATE_COLUMN, INTEGER_COLUMNS, NUMERIC_COLUMNS, RAW_COLUMNS
@@ -473,7 +474,77 @@ PLAYER_SEASON_SERVE_SQL = _with(_LOAD) + ", kept AS (SELECT DISTINCT * FROM type
     f"CAST(sum(round_even({s}, 0)) AS BIGINT) AS {s}" for s in _SERVE
 ) + " FROM roles GROUP BY season, player_id"
 
+_COUNTED = """counted AS (SELECT * FROM matches
+    QUALIFY row_number() OVER (PARTITION BY tourney_id, match_num ORDER BY season DESC) = 1)"""
+
+_ROLE_RULES = {
+    "negative": "least({r}_aces, {r}_double_faults, {r}_serve_points, {r}_first_serve_in, {r}_first_serve_won, "
+    "{r}_second_serve_won, {r}_service_games, {r}_break_points_saved, {r}_break_points_faced) < 0",
+    "first_in": "{r}_first_serve_in > {r}_serve_points",
+    "first_won": "{r}_first_serve_won > {r}_first_serve_in",
+    "second_serves": "{r}_second_serve_won + {r}_double_faults > {r}_serve_points - {r}_first_serve_in",
+    "aces": "{r}_aces > {r}_first_serve_won + {r}_second_serve_won",
+    "break_points": "{r}_break_points_saved > {r}_break_points_faced",
+}
+IMPLAUSIBLE_MATCHES_SQL = _with(_LOAD) + f""", parts AS (
+  SELECT season, tourney_id, match_num, best_of, unnest(regexp_extract_all(score, '\\S+')) AS part FROM matches),
+won AS (SELECT season, tourney_id, match_num, best_of, bool_and(regexp_full_match(part, '{SET_PATTERN}')) AS complete,
+    count(*) FILTER (WHERE TRY_CAST(regexp_extract(part, '(\\d+)-', 1) AS DOUBLE) > TRY_CAST(regexp_extract(part, '-(\\d+)', 1) AS DOUBLE)) AS sets
+  FROM parts GROUP BY ALL)
+SELECT season, tourney_id, match_num, 'match' AS role, 'sets' AS rule FROM won WHERE complete AND 2 * sets <> best_of + 1
+UNION ALL SELECT season, tourney_id, match_num, 'match', 'same_player' FROM matches WHERE winner_id = loser_id
+""" + "\n".join(
+    f"UNION ALL SELECT season, tourney_id, match_num, '{role}', '{rule}' FROM matches WHERE {broken.format(r=role)}"
+    for role, _, _ in ROLES
+    for rule, broken in _ROLE_RULES.items()
+)
+
+WINNING_STREAKS_SQL = _with(_LOAD, _COUNTED) + """, sides AS (
+  SELECT unnest([winner_id, loser_id]) AS player_id, unnest([true, false]) AS won, tourney_id, match_num, tourney_date
+  FROM counted JOIN tournaments USING (tourney_id) WHERE winner_id <> loser_id AND tourney_date IS NOT NULL),
+numbered AS (SELECT *, row_number() OVER (PARTITION BY player_id ORDER BY tourney_date, match_num, tourney_id) AS n FROM sides),
+runs AS (SELECT *, n - row_number() OVER (PARTITION BY player_id, won ORDER BY n) AS run FROM numbered),
+streaks AS (SELECT player_id, count(*) AS streak, min(n) AS since, arg_min(tourney_id, n) AS first_id, arg_min(tourney_date, n) AS first_date,
+    arg_max(tourney_id, n) AS last_id, arg_max(tourney_date, n) AS last_date
+  FROM runs WHERE won GROUP BY player_id, run QUALIFY row_number() OVER (PARTITION BY player_id ORDER BY streak DESC, since) = 1)
+SELECT p.player_id, p.name, coalesce(streak, 0), first_id, first_date, last_id, last_date
+FROM players p LEFT JOIN streaks USING (player_id) WHERE p.player_id IN (SELECT player_id FROM sides)"""
+
+PRESSURE_RECORDS_SQL = _with(_LOAD, _COUNTED) + f""", played AS (SELECT * FROM counted WHERE winner_id <> loser_id),
+parts AS (SELECT tourney_id, match_num, winner_id, loser_id, best_of, unnest(regexp_extract_all(score, '\\S+')) AS part,
+    generate_subscripts(regexp_extract_all(score, '\\S+'), 1) AS place FROM played),
+sets AS (SELECT *, bool_and(regexp_full_match(part, '{SET_PATTERN}')) OVER (PARTITION BY tourney_id, match_num) AND place = best_of AS deciding,
+    part IN ('7-6', '6-7') OR part LIKE '%(%' OR part LIKE '[%' AS tiebreak,
+    TRY_CAST(regexp_extract(part, '(\\d+)-', 1) AS DOUBLE) AS w, TRY_CAST(regexp_extract(part, '-(\\d+)', 1) AS DOUBLE) AS l FROM parts),
+decided AS (SELECT * FROM sets WHERE regexp_full_match(part, '{SET_PATTERN}') AND w <> l),
+tight AS (SELECT player_id, count(*) FILTER (WHERE tiebreak) AS tiebreaks, count(*) FILTER (WHERE tiebreak AND won) AS tiebreaks_won,
+    count(*) FILTER (WHERE deciding) AS deciders, count(*) FILTER (WHERE deciding AND won) AS deciders_won
+  FROM (SELECT winner_id AS player_id, w > l AS won, tiebreak, deciding FROM decided
+        UNION ALL SELECT loser_id, l > w, tiebreak, deciding FROM decided) GROUP BY player_id),
+served AS (
+  SELECT winner_id AS server, loser_id AS receiver, winner_break_points_faced AS faced, winner_break_points_saved AS saved FROM played
+  UNION ALL SELECT loser_id, winner_id, loser_break_points_faced, loser_break_points_saved FROM played),
+known AS (SELECT * FROM served WHERE faced IS NOT NULL AND saved IS NOT NULL),
+own AS (SELECT server AS player_id, sum(faced) AS faced, sum(saved) AS saved FROM known GROUP BY server),
+other AS (SELECT receiver AS player_id, sum(faced) AS chances, sum(faced - saved) AS converted FROM known GROUP BY receiver)
+SELECT p.player_id, p.name, """ + ", ".join(
+    f"CAST(coalesce({c}, 0) AS BIGINT)" for c in ("faced", "saved", "chances", "converted", "tiebreaks", "tiebreaks_won", "deciders", "deciders_won")
+) + " FROM players p LEFT JOIN own USING (player_id) LEFT JOIN other USING (player_id) LEFT JOIN tight USING (player_id)"
+
+AGE_CURVE_SQL = _with(_LOAD) + """, latest AS (SELECT * FROM typed WHERE season IN (SELECT season FROM accepted)
+  QUALIFY season = max(season) OVER (PARTITION BY tourney_id, match_num)),
+sides AS (
+  SELECT tourney_id, match_num, winner_id AS player_id, 1 AS won, min(winner_age) AS age FROM latest WHERE winner_id <> loser_id GROUP BY ALL
+  UNION ALL SELECT tourney_id, match_num, loser_id, 0, min(loser_age) FROM latest WHERE winner_id <> loser_id GROUP BY ALL),
+ages AS (SELECT player_id, CAST(floor(age) AS BIGINT) AS age, count(*) AS n, sum(won) AS won FROM sides WHERE age IS NOT NULL GROUP BY ALL)
+SELECT a.age, count(*), CAST(sum(a.n) AS BIGINT), sum(a.won) / sum(a.n), count(b.player_id), avg(b.won / b.n - a.won / a.n)
+FROM ages a LEFT JOIN ages b ON b.player_id = a.player_id AND b.age = a.age + 1 GROUP BY a.age"""
+
 DUCKDB_SQL = {
+    "implausible_matches": IMPLAUSIBLE_MATCHES_SQL,
+    "winning_streaks": WINNING_STREAKS_SQL,
+    "pressure_records": PRESSURE_RECORDS_SQL,
+    "age_curve": AGE_CURVE_SQL,
     "reload_resent_seasons": RELOAD_RESENT_SEASONS_SQL,
     "replace_partition": REPLACE_PARTITION_SQL,
     "replace_by_key": REPLACE_BY_KEY_SQL,

@@ -19,7 +19,7 @@ from deuce.operators.distribution import auto_bins, long_values
 from deuce.operators.regression import ols_fit, regression_line, scatter_counts
 from deuce.operators.reshape import unpivot_roles
 from deuce.operators.versions import attribute_runs
-from deuce.plans import analysis, deliveries, records, upkeep
+from deuce.plans import analysis, deliveries, performance, plausibility, records, upkeep
 from deuce.plans.changes import delivery_changes
 from deuce.plans.details import match_details as join_details
 from deuce.plans.load import FeedBatches, apply_deliveries, load_batches, load_seasons
@@ -360,6 +360,29 @@ def player_prestige(spark: SparkSession, sf_dir: str) -> DataFrame:
     return prestige_of_players(tables.fact_rows("matches"), tables.players)
 
 
+def implausible_matches(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Stored matches whose numbers cannot all be true, with the rules they break."""
+    return plausibility.implausible_matches(season_tables(spark, sf_dir).fact_rows("matches"))
+
+
+def winning_streaks(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Each player's longest run of matches won in a row."""
+    tables = season_tables(spark, sf_dir)
+    return performance.winning_streaks(tables.fact_rows("matches"), tables.tournaments, tables.players)
+
+
+def pressure_records(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Break points, tie-breaks and deciding sets of every player."""
+    tables = season_tables(spark, sf_dir)
+    return performance.pressure_records(tables.fact_rows("matches"), tables.players)
+
+
+def age_curve(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """At what age players win most, over the rows of the accepted seasons."""
+    tables = season_tables(spark, sf_dir)
+    return performance.age_curve(tables.feed.typed.join(F.broadcast(tables.accepted), "season", "left_semi"))
+
+
 def match_winner_model(spark: SparkSession, sf_dir: str, first_test_season: int = 2019) -> DataFrame:
     """The chance each player had to win, by a model of the seasons before ``first_test_season``."""
     tables = season_tables(spark, sf_dir)
