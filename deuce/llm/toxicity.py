@@ -147,7 +147,7 @@ def labelled_sample(
 
 def train_toxicity(
     labelled: DataFrame, text_col: str = "text", label_col: str = "toxic", id_col: str = "doc_id",
-    max_documents: int = 20_000, max_features: int = 300, min_documents: int = 3,
+    max_documents: int = 20_000, min_evidence: float = 5.4, min_documents: int = 3,
 ) -> ToxicityModel:
     """Learn from documents labelled 1 or 0; other labels and null texts are left out.
 
@@ -178,20 +178,18 @@ def train_toxicity(
         .groupBy("feature")
         .agg(F.sum("clean").alias("clean"), F.sum("toxic").alias("toxic"))
         .where(F.col("toxic") + F.col("clean") >= min_documents)
-        .orderBy(F.round(_evidence(totals[1], totals.get(0, 0)), 6).desc(), "feature")
-        .limit(max_features)
+        .where(F.round(_evidence(totals[1], totals.get(0, 0)), 6) >= min_evidence)
+        .select("feature")
+        .orderBy("feature")
         .collect()
     )
     number = {r["feature"]: k for k, r in enumerate(kept)}
 
     @F.pandas_udf("array<array<int>>")
     def reduced(texts: pd.Series) -> pd.Series:
-        return pd.Series(
-            [
-                [[number[f] for w in sentence_words(s) for f in word_features(w) if f in number] for s in SENTENCE.findall(t)]
-                for t in texts
-            ]
-        )
+        # Sentences without features add nothing to the fit.
+        sentences = [([number[f] for w in sentence_words(s) for f in word_features(w) if f in number] for s in SENTENCE.findall(t)) for t in texts]
+        return pd.Series([[s for s in found if s] for found in sentences])
 
     sample = (
         rows.select(F.xxhash64("id").alias("order"), "id", "label", reduced("text").alias("bag"))
@@ -209,8 +207,6 @@ def toxicity(text: Column, model: ToxicityModel) -> Column:
 
     Null and empty texts have no sentence and score 0.  The whole text is scored.
     """
-    weights = {f: w for f, w in model.weights.items() if abs(w) > 1e-3}
-    model = ToxicityModel(weights, model.bias)
 
     @F.pandas_udf("score double, sentences array<struct<start: int, end: int, score: double>>")
     def judge(texts: pd.Series) -> pd.DataFrame:
