@@ -22,7 +22,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from deuce.llm.components import connected_components, local_roots
-from deuce.llm.groups import blocked
+from deuce.llm.groups import blocked, lookup
 from deuce.llm.staging import staged
 
 HASH_SEED = 42
@@ -188,11 +188,11 @@ def near_duplicates(
         return pd.Series([fingerprint(t, shingle_words) for t in texts], dtype="int64")
 
     prints = staged(docs.select(F.col(id_col).cast("long").alias("id"), prints_of(text_col).alias("print")), "prints")
-    distinct = staged(prints.groupBy("print").agg(F.min("id").alias("id")), "distinct-prints")
+    distinct = staged(prints.groupBy("print").agg(F.min("id").alias("id"), F.count(F.lit(1)).alias("copies")), "distinct-prints")
     roots = connected_components(fingerprint_links(distinct.where("id is not null"), max_distance))
     groups = distinct.join(roots, distinct["id"] == roots["node"], "left").select(
-        "print", F.coalesce("component", "id").alias("component_id")
+        "print", "copies", F.coalesce("component", "id").alias("component_id")
     )
-    return prints.join(groups, "print").select(
+    return lookup(prints, groups, ["print"], "copies", "id").select(
         F.col("id").alias(id_col), F.lpad(F.lower(F.hex("print")), 16, "0").alias("fingerprint"), "component_id"
     )

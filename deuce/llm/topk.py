@@ -34,12 +34,20 @@ def usable(vector: Column) -> Column:
     return F.coalesce(vector.isNotNull() & (F.size(vector) > 0) & finite, F.lit(False))
 
 
-def _scores(queries: np.ndarray, rows: np.ndarray) -> np.ndarray:
-    """Integer inner products; in floating point where that is exact."""
+def _scores(queries: np.ndarray, rows: np.ndarray, valid: np.ndarray) -> np.ndarray:
+    """Integer inner products, in floating point where that is exact; an error if one that counts exceeds 64 bits."""
     bound = float(np.abs(queries).max(initial=0)) * float(np.abs(rows).max(initial=0)) * queries.shape[1]
     if bound < 2**53:
         return (queries.astype(float) @ rows.astype(float).T).astype(np.int64)
-    return queries @ rows.T
+    scores = queries @ rows.T
+    if bound >= 2**63:
+        # Beyond 64 bits a product wraps around, which puts it far from its estimate.
+        off = np.abs(queries.astype(float) @ rows.astype(float).T - scores) > 2**61
+        for query, row in zip(*np.nonzero(off & valid), strict=True):
+            exact = sum(int(x) * int(y) for x, y in zip(queries[query], rows[row], strict=True))
+            if not -(2**63) <= exact < 2**63:
+                raise OverflowError("an inner product exceeds 64-bit integers")
+    return scores
 
 
 def _blocks(frames: Iterator[pd.DataFrame], ids: np.ndarray, queries: np.ndarray) -> Iterator[tuple]:
@@ -50,12 +58,15 @@ def _blocks(frames: Iterator[pd.DataFrame], ids: np.ndarray, queries: np.ndarray
         for at in range(0, len(frame), size):
             part = frame.iloc[at : at + size]
             own = part["id"].to_numpy(np.int64)
-            yield own, _scores(queries, np.stack(part["vector"].to_numpy()).astype(np.int64)), ids[:, None] != own
+            valid = ids[:, None] != own
+            yield own, _scores(queries, np.stack(part["vector"].to_numpy()).astype(np.int64), valid), valid
 
 
 def _kth_scores(rows: DataFrame, ids: np.ndarray, queries: np.ndarray, k: int, bits: int) -> np.ndarray:
     """Each query's k-th best score, or the smallest possible one if it has fewer partners."""
-    low = np.full(len(ids), -(1 << bits))
+    # Scores count from the smallest possible one, without a sign.
+    lowest = np.uint64(1 << bits)
+    low = np.zeros(len(ids), np.uint64)
     need = np.full(len(ids), k)
     shift = bits + 1
     while shift:
@@ -66,10 +77,10 @@ def _kth_scores(rows: DataFrame, ids: np.ndarray, queries: np.ndarray, k: int, b
         def count(frames: Iterator[pd.DataFrame], shift=shift, width=width, start=start, left=left) -> Iterator[pd.DataFrame]:
             total = np.zeros((len(ids), width), np.int64)
             for _, scores, valid in _blocks(frames, ids, queries):
-                digit = (scores - start[:, None]) >> shift
-                valid &= (digit >= 0) & (digit < width)
+                digit = (scores.astype(np.uint64) + lowest - start[:, None]) >> np.uint64(shift)
+                valid &= digit < width
                 query, _ = np.nonzero(valid)
-                total += np.bincount(query * width + digit[valid], minlength=total.size).reshape(total.shape)
+                total += np.bincount(query * width + digit[valid].astype(np.int64), minlength=total.size).reshape(total.shape)
             above = total[:, ::-1].cumsum(1)[:, ::-1] - total
             query, digit = np.nonzero((total > 0) & (above < left[:, None]))
             yield pd.DataFrame({"query": query, "digit": digit, "n": total[query, digit]})
@@ -85,9 +96,9 @@ def _kth_scores(rows: DataFrame, ids: np.ndarray, queries: np.ndarray, k: int, b
             F.min_by(F.struct("digit", "above", "n"), "digit").alias("d")
         )
         for query, (digit, above, _) in last.collect():
-            low[query] = start[query] + (digit << shift)
+            low[query] = start[query] + np.uint64(digit << shift)
             need[query] = left[query] - above
-    return low
+    return (low - lowest).astype(np.int64)
 
 
 def exact_top_k(queries: DataFrame, rows: DataFrame, id_col: str, vector_col: str, k: int = 10) -> DataFrame:
@@ -96,20 +107,19 @@ def exact_top_k(queries: DataFrame, rows: DataFrame, id_col: str, vector_col: st
     Vectors are arrays of whole numbers.  A row is no partner of the query with
     its own id; ties go to the smaller id; a query with fewer partners gets them
     all.  Only vectors of equal length are compared.  Rows with a null id or
-    vector take no part.  Queries are broadcast in waves of about ``WAVE``, so
-    memory doesn't grow with their number.
+    vector take no part.  A product that needs more than 64 bits is an error.
+    Queries are broadcast in waves of about ``WAVE``, so memory doesn't grow with
+    their number.
     """
     spark = rows.sparkSession
     named = [F.col(id_col).cast("long").alias("id"), F.col(vector_col).cast("array<long>").alias("vector")]
     asked = staged(queries.select(*named).where("id is not null and size(vector) > 0"), "queries")
     data = staged(rows.select(*named).where("id is not null and size(vector) > 0"), "vectors")
     found = spark.createDataFrame([], "query_id long, id long, score long")
-    largest = F.max(F.array_max(F.transform("vector", F.abs)))
-    most = [t.agg(largest).first()[0] or 0 for t in (asked, data)]
+    ends = [F.max(F.array_max("vector")), F.min(F.array_min("vector"))]
+    most = [max(abs(x or 0) for x in t.agg(*ends).first()) for t in (asked, data)]
     for length, count in asked.groupBy(F.size("vector")).count().orderBy("size(vector)").collect():
-        bits = max(1, (most[0] * most[1] * length).bit_length())
-        if bits > 61:
-            raise OverflowError("inner products of these components exceed 64-bit integers")
+        bits = min(63, max(1, (most[0] * most[1] * length).bit_length()))
         waves = -(-count // WAVE)
         for wave in range(waves):
             part = asked.where((F.size("vector") == length) & (F.pmod(F.xxhash64("id"), F.lit(waves)) == wave)).toPandas()

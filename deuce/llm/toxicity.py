@@ -152,10 +152,11 @@ def train_toxicity(
     """Learn from documents labelled 1 or 0; other labels and null texts are left out.
 
     Spark counts, over all labelled rows, in how many documents of each label a
-    feature occurs and keeps the ``max_features`` that tell the labels apart
-    best.  The noisy-or weights are then fitted on the driver to the sentences of
-    at most ``max_documents`` documents, the first by the hash of their id, each
-    reduced to the kept features.  Without labelled rows every text scores 0.
+    feature occurs.  Features stay whose log-likelihood ratio against independence
+    from the label reaches ``min_evidence``; by chance one in a thousand does.  The
+    noisy-or weights are then fitted on the driver to the sentences of at most
+    ``max_documents`` documents, the first by the hash of their id, each reduced to
+    the kept features.  Without labelled rows every text scores 0.
     """
     rows = labelled.where(F.col(label_col).isin(0, 1)).select(
         F.col(id_col).alias("id"), F.col(text_col).alias("text"), F.col(label_col).cast("int").alias("label")

@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import FloatType
 
 from deuce.llm.components import connected_components, local_roots
-from deuce.llm.groups import blocked
+from deuce.llm.groups import dealt, lookup
 from deuce.llm.staging import staged
 from deuce.llm.topk import usable
 
@@ -140,13 +140,14 @@ def near_vectors(
         distinct.join(links, distinct["id"] == links["a"], "left")
         .join(roots, distinct["id"] == roots["node"], "left")
         .select(
-            F.col("label").alias("l"),
-            F.col("vector").alias("v"),
+            "label",
+            "vector",
+            "copies",
             (F.coalesce("links", F.lit(0)) + F.col("copies") - 1).alias("n_links"),
             F.coalesce("component", "id").alias("component"),
         )
     )
-    return rows.join(classes, (rows["label"] == classes["l"]) & (rows["vector"] == classes["v"]), "left").select(
+    return lookup(rows, classes, ["label", "vector"], "copies", "id").select(
         F.col("id").alias(id_col),
         F.coalesce("n_links", F.lit(0)).cast("long").alias("n_links"),
         F.coalesce("component", "id").alias("component_id"),
@@ -205,15 +206,35 @@ def _links(distinct: DataFrame, lattice: LatticeHash, cosine: float, shuffled_ty
     schema = "label string, vector array<double>, id long, copies long, cells array<long>"
     probes = 1 + lattice.probes
     keys = ["label", "table", "cell"]
-    keyed = (
-        distinct.mapInArrow(hashed, schema)
-        .select("label", "id", "copies", F.col("vector").cast(shuffled_type).alias("vector"), F.posexplode("cells").alias("place", "cell"))
+    hashes = staged(
+        distinct.mapInArrow(hashed, schema).withColumns(
+            {"vector": F.col("vector").cast(shuffled_type), "row": F.monotonically_increasing_id()}
+        ),
+        "cells",
+    )
+    # Cells are grouped without their vectors; only members of cells where some pair can meet fetch theirs.
+    places = (
+        hashes.select("row", "label", F.posexplode("cells").alias("place", "cell"))
         .withColumn("table", F.floor(F.col("place") / probes).cast("int"))
         .withColumn("home", F.col("place") % probes == 0)
+        .drop("place")
+    )
+    shared = (
+        places.groupBy(*keys)
+        .agg(F.count(F.lit(1)).alias("cell_rows"), F.max("home").alias("any_home"))
+        .where("cell_rows > 1 and any_home")
+        .select(*keys, "cell_rows", F.ceil(F.col("cell_rows") / BLOCK_ROWS).cast("int").alias("blocks"))
+    )
+    meeting = (
+        lookup(places, staged(shared, "shared-cells"), keys, "cell_rows", "row")
+        .where("blocks is not null")
+        .groupBy("row")
+        .agg(F.collect_list(F.struct("table", "cell", "home", "blocks")).alias("places"))
     )
+    members = hashes.drop("cells").join(meeting, "row").select("label", "id", "copies", "vector", F.inline("places"))
     groups = [*keys, "block_a", "block_b"]
     return (
-        blocked(keyed, keys, "id", BLOCK_ROWS)
+        dealt(members, "id")
         .repartition(*groups)
         .groupBy(*groups)
         .agg(F.collect_list(F.struct("id", "copies", "home", "own_block", "vector")).alias("members"), F.max("home").alias("any_home"))

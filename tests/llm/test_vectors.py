@@ -128,3 +128,17 @@ def test_ties_and_short_lists(spark):
     assert {tuple(r) for r in found} == plain_top([r for r in known if r[0] in (3, 7, 500, 502)], known, 5)
     assert exact_top_k(queries.limit(0), data, "id", "vector").count() == 0
     assert exact_top_k(queries, data.limit(0), "id", "vector").count() == 0
+
+
+def test_large_components_matter_only_where_they_meet(spark):
+    big = 2**40
+    rows = [(0, [big, 0, 1]), (1, [0, big, 2]), (2, [2**22, 5, 3]), (3, [-(2**22), 7, 4]), (4, [3, -big, 5]), (5, [1, 1, 1])]
+    data = spark.createDataFrame(rows, "id long, vector array<long>")
+    found = exact_top_k(data.where("id in (0, 5)"), data, "id", "vector", k=3).collect()
+    expected = set()
+    for query in (0, 5):
+        scores = sorted((-sum(x * y for x, y in zip(rows[query][1], v, strict=True)), i) for i, v in rows if i != query)[:3]
+        expected |= {(query, n + 1, i, -s) for n, (s, i) in enumerate(scores)}
+    assert {tuple(r) for r in found} == expected
+    with pytest.raises(Exception, match="exceeds 64-bit"):
+        exact_top_k(data.where("id = 0"), data.union(spark.createDataFrame([(9, [big, 0, 0])], data.schema)), "id", "vector").collect()
