@@ -26,6 +26,7 @@ from deuce.plans.load import FeedBatches, apply_deliveries, load_batches, load_s
 from deuce.operators.constraints import Column, TableSpec
 from deuce.plans.model import ROLES, STAT_NAMES, TABLES, player_batches, player_birth_years, season_birth_years, tournament_batches
 from deuce.plans.prestige import player_prestige as prestige_of_players
+from deuce.plans.serving import serve_styles as styles_of_players
 from deuce.plans.tables import SeasonTables
 from deuce.plans.winners import winner_predictions
 from deuce.session import scratch_name, scratch_path, stage_table
@@ -383,6 +384,12 @@ def age_curve(spark: SparkSession, sf_dir: str) -> DataFrame:
     return performance.age_curve(tables.feed.typed.join(F.broadcast(tables.accepted), "season", "left_semi"))
 
 
+def serve_styles(spark: SparkSession, sf_dir: str, styles: int = 5) -> DataFrame:
+    """Players grouped by how they serve."""
+    tables = season_tables(spark, sf_dir)
+    return styles_of_players(tables.fact_rows("matches"), tables.players, styles)
+
+
 def match_winner_model(spark: SparkSession, sf_dir: str, first_test_season: int = 2019) -> DataFrame:
     """The chance each player had to win, by a model of the seasons before ``first_test_season``."""
     tables = season_tables(spark, sf_dir)
