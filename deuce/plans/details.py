@@ -53,18 +53,19 @@ def match_details(
 
     Only the tables that ``columns`` come from are joined: a stored match
     always has its tournament and players, and at most one ranking a role, so
-    leaving a join out changes no row.
+    leaving a join out changes no row.  Tournaments and rankings come first:
+    tables stored by tournament need fewer shuffles there.
     """
     wanted = {*columns, *(("tourney_date",) if sort else ())}
     t = tournaments.select("tourney_id", "tourney_name", "tourney_level", "tourney_date", "surface", "draw_size")
     joined = matches.join(t, "tourney_id", "inner") if wanted & set(t.columns) else matches
+    for tag, _, _ in ROLES:
+        if wanted & {f"{tag}_rank", f"{tag}_points"}:
+            joined = joined.join(_role_rankings(rankings, tag), [f"{tag}_id", "tourney_id", "season"], "left")
     for tag, _, _ in ROLES:
         keys = [f"{tag}_id", "season"] if players_by_season else [f"{tag}_id"]
         if wanted & {f"{tag}_{field}" for field, _ in PLAYER_FIELDS}:
             joined = joined.join(_role_players(players, tag, players_by_season), keys, "inner")
-    for tag, _, _ in ROLES:
-        if wanted & {f"{tag}_rank", f"{tag}_points"}:
-            joined = joined.join(_role_rankings(rankings, tag), [f"{tag}_id", "tourney_id", "season"], "left")
     if sort:
         joined = joined.orderBy(F.asc_nulls_last("tourney_date"), F.asc("match_num"), F.asc("tourney_id"), F.asc("season"))
     return joined.select(*columns)

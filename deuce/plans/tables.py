@@ -18,6 +18,7 @@ from deuce.operators.keys import assign_consecutive_ids
 from deuce.plans.details import DETAIL_COLUMNS, match_details
 from deuce.plans.load import FeedBatches, winning_rows
 from deuce.plans.model import TABLES
+from deuce.session import stage_table
 from deuce.sources.feed import season_range
 
 
@@ -45,9 +46,10 @@ class SeasonTables:
     def tournaments(self) -> DataFrame:
         return TABLES["tournaments"].conform(self._rows["tournaments"])
 
-    @property
+    @cached_property
     def players(self) -> DataFrame:
-        return TABLES["players"].conform(self._rows["players"])
+        """Staged, since both roles join it and Spark sends a small stored table to every task."""
+        return stage_table(TABLES["players"].conform(self._rows["players"]), "players")
 
     def fact_rows(self, table: str) -> DataFrame:
         """Fact rows of the accepted seasons, without surrogate ids."""
@@ -65,11 +67,13 @@ class SeasonTables:
 
     def details(self, sort: bool = True, as_of_season: bool = False, columns: Sequence[str] = DETAIL_COLUMNS) -> DataFrame:
         players = self.player_season_rows() if as_of_season else self.players
+        # Untouched tournament ids keep the tables' buckets, which saves shuffles where they join.
+        by_tournament = {n: TABLES[n].conform(self._rows[n], whole=["tourney_id"]) for n in ("matches", "tournaments", "rankings")}
         return match_details(
-            self.fact_rows("matches"),
-            self.tournaments,
+            by_tournament["matches"],
+            by_tournament["tournaments"],
             players,
-            self.fact_rows("rankings"),
+            by_tournament["rankings"],
             sort=sort,
             players_by_season=as_of_season,
             columns=columns,

@@ -75,6 +75,20 @@ def test_hand_computed_case(spark):
     assert fits[(2001, "winner")]["n"] == 1 and fits[(2001, "winner")]["slope"] is None
 
 
+def test_matches_meet_tournaments_without_a_shuffle(spark):
+    threshold = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        columns = ["tourney_name"]
+        details = SeasonTables(_raw_case(spark)).details(sort=False, columns=columns)
+        plan = details._jdf.queryExecution().executedPlan().toString()
+        rows = details.orderBy(*columns).collect()
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", threshold)
+    assert "SortMergeJoin" in plan and "Exchange hashpartitioning(tourney_id" not in plan
+    assert [tuple(r) for r in rows] == [("Open 2001-A",), ("Open 2001-A",), ("Open 2002-A",), ("Open 2002-A",)]
+
+
 @pytest.mark.parametrize("cascade, matches, rankings", [(True, 1, 2), (False, 4, 6)])
 def test_reloading_players_cascades_only_when_asked(spark, cascade, matches, rankings):
     raw = _raw_case(spark)
