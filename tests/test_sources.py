@@ -7,6 +7,7 @@ import tempfile
 
 from pyspark.sql import functions as F
 
+from deuce.plans import jobs
 from deuce.session import scratch_path
 from deuce.sources import RAW_COLUMNS, read_season_csv, read_season_range_csv, scan_feed, typed_rows
 from deuce.sources.feed import season_range, store_by_season
@@ -46,3 +47,14 @@ def test_feed_stored_by_season_opens_only_the_range(spark):
     found = season_range(spark.read.parquet(path), 2002, 2003)
     assert sorted((r["file_name"], r["tourney_id"]) for r in found.collect()) == rows[1:]
     assert {os.path.basename(os.path.dirname(f)) for f in found.select(F.input_file_name()).distinct().toPandas().iloc[:, 0]} == {"season=2002", "season=2003"}
+
+
+def test_typed_scan_types_each_row_once(spark, tmp_path):
+    """Made-up rows; what is returned reads typed cells and parses no text."""
+    row = {c: "7" for c in RAW_COLUMNS} | {"file_name": "matches_2001.csv", "tourney_date": "20010105", "w_ace": "NA"}
+    rows = [row, row | {"minutes": "1.5e1", "w_ace": "12."}, row | {"minutes": "7d"}, row | {"match_num": "nan"}, row | {"l_ace": "7\n"}]
+    spark.createDataFrame(rows).write.parquet(f"{tmp_path}/match_rows.parquet")
+    typed = jobs.typed_match_scan(spark, str(tmp_path))
+    assert sorted((r["minutes"], r["w_ace"]) for r in typed.select("minutes", F.coalesce("w_ace", F.lit(-1.0)).alias("w_ace")).collect()) == [(7.0, -1.0), (15.0, 12.0)]
+    plan = typed._jdf.queryExecution().executedPlan().toString()
+    assert "RLIKE" not in plan and "cast(" not in plan
