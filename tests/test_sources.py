@@ -8,6 +8,7 @@ import tempfile
 from pyspark.sql import functions as F
 
 from deuce.plans import jobs
+from deuce.plans.load import FeedBatches
 from deuce.session import scratch_path
 from deuce.sources import RAW_COLUMNS, read_season_csv, read_season_range_csv, scan_feed, typed_rows
 from deuce.sources.feed import season_range, store_by_season
@@ -58,3 +59,12 @@ def test_typed_scan_types_each_row_once(spark, tmp_path):
     assert sorted((r["minutes"], r["w_ace"]) for r in typed.select("minutes", F.coalesce("w_ace", F.lit(-1.0)).alias("w_ace")).collect()) == [(7.0, -1.0), (15.0, 12.0)]
     plan = typed._jdf.queryExecution().executedPlan().toString()
     assert "RLIKE" not in plan and "cast(" not in plan
+
+
+def test_repeats_are_removed_without_a_shuffle(spark):
+    """Made-up rows of three tournaments, each row twice."""
+    row = {c: "7" for c in RAW_COLUMNS} | {"file_name": "matches_2001.csv", "tourney_date": "20010105"}
+    rows = [row | {"tourney_id": t} for t in ("2001-1", "2001-2", "2001-3")]
+    distinct = FeedBatches(spark.createDataFrame(rows + rows), stage=True).by_tournament.distinct()
+    assert "Exchange" not in distinct._jdf.queryExecution().executedPlan().toString()
+    assert distinct.count() == 3
