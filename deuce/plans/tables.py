@@ -15,10 +15,10 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from deuce.operators.keys import assign_consecutive_ids
-from deuce.plans.details import DETAIL_COLUMNS, match_details
+from deuce.plans.details import DETAIL_COLUMNS, SORT_COLUMNS, by_date, match_details
 from deuce.plans.load import FeedBatches, winning_rows
 from deuce.plans.model import TABLES
-from deuce.session import stage_table
+from deuce.session import joins_within_buckets, stage_table
 from deuce.sources.feed import season_range
 
 
@@ -66,6 +66,9 @@ class SeasonTables:
         return TABLES["players"].conform(batch, keep=["season"])
 
     def details(self, sort: bool = True, as_of_season: bool = False, columns: Sequence[str] = DETAIL_COLUMNS) -> DataFrame:
+        """The analysis table; with ``sort`` it is stored first, since Spark runs a sort's input twice."""
+        if sort:
+            return by_date(self.stored_details(as_of_season, [*columns, *SORT_COLUMNS]), columns)
         players = self.player_season_rows() if as_of_season else self.players
         # Untouched tournament ids keep the tables' buckets, which saves shuffles where they join.
         by_tournament = {n: TABLES[n].conform(self._rows[n], whole=["tourney_id"]) for n in ("matches", "tournaments", "rankings")}
@@ -74,7 +77,13 @@ class SeasonTables:
             by_tournament["tournaments"],
             players,
             by_tournament["rankings"],
-            sort=sort,
+            sort=False,
             players_by_season=as_of_season,
             columns=columns,
         )
+
+    def stored_details(self, as_of_season: bool = False, columns: Sequence[str] = DETAIL_COLUMNS) -> DataFrame:
+        """The unsorted analysis table, joined once; only players can need a shuffle."""
+        joined = self.details(sort=False, as_of_season=as_of_season, columns=list(dict.fromkeys(columns)))
+        with joins_within_buckets(joined.sparkSession):
+            return stage_table(joined, "details")

@@ -16,7 +16,7 @@ from deuce.plans.load import apply_deliveries, load_seasons
 from deuce.plans.model import TABLES
 from deuce.plans.tables import SeasonTables
 from deuce.plans.upkeep import reload_players
-from deuce.session import scratch_name, scratch_path, stage_table
+from deuce.session import joins_within_buckets, scratch_name, scratch_path, stage_table
 from deuce.sources.feed import RAW_COLUMNS, quarantine_cells, read_season_csv, scan_feed, typed_rows
 from deuce.streaming import MANIFEST_SCHEMA, stream_into_warehouse
 from deuce.streaming.deliveries import arrived_rows
@@ -89,6 +89,20 @@ def test_matches_meet_tournaments_without_a_shuffle(spark):
     assert [tuple(r) for r in rows] == [("Open 2001-A",), ("Open 2001-A",), ("Open 2002-A",), ("Open 2002-A",)]
 
 
+def test_matches_meet_rankings_without_a_shuffle(spark):
+    threshold = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        details = SeasonTables(_raw_case(spark)).details(sort=False, columns=["season", "winner_rank", "loser_rank"])
+        with joins_within_buckets(spark):
+            plan = details._jdf.queryExecution().executedPlan().toString()
+            rows = details.count()
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", threshold)
+    assert plan.count("SortMergeJoin") == 2 and "hashpartitioning(winner_id" not in plan and "hashpartitioning(loser_id" not in plan
+    assert rows == 4
+
+
 @pytest.mark.parametrize("cascade, matches, rankings", [(True, 1, 2), (False, 4, 6)])
 def test_reloading_players_cascades_only_when_asked(spark, cascade, matches, rankings):
     raw = _raw_case(spark)
