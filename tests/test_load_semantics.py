@@ -12,10 +12,10 @@ import pytest
 from pyspark.sql import functions as F
 
 from deuce.plans import jobs, records
-from deuce.plans.load import apply_deliveries, load_seasons
+from deuce.plans.load import FeedBatches, apply_deliveries, load_batches, load_seasons
 from deuce.plans.model import TABLES
 from deuce.plans.tables import SeasonTables
-from deuce.plans.upkeep import reload_players
+from deuce.plans.upkeep import TableJob, reload_players
 from deuce.session import joins_within_buckets, scratch_name, scratch_path, stage_table
 from deuce.sources.feed import RAW_COLUMNS, quarantine_cells, read_season_csv, scan_feed, typed_rows
 from deuce.streaming import MANIFEST_SCHEMA, stream_into_warehouse
@@ -306,3 +306,18 @@ def test_analysis_is_made_from_the_stored_tables(spark):
     assert found["first_serve_line"] == []
     wh.clear_partition("matches", 2002)
     assert {r["rows"] for r in results()["column_profile"]} == {2}
+
+
+def test_added_table_is_built_once(spark):
+    built = spark.sparkContext.accumulator(0)
+
+    @F.udf("string")
+    def counted(player_id):
+        built.add(1)
+        return player_id
+
+    warehouse, feed = _warehouse(spark), FeedBatches(_raw_case(spark), stage=True)
+    accepted = load_batches(warehouse, feed).where("status = 'loaded'")
+    job = TableJob(jobs.PLAYER_SEASON_SERVE, lambda typed: jobs.player_season_serve(typed).withColumn("player_id", counted("player_id")))
+    job.run(warehouse, feed, accepted)
+    assert built.value == warehouse.table("player_season_serve").count() > 0
