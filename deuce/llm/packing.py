@@ -11,6 +11,7 @@ from __future__ import annotations
 
 import os
 from collections.abc import Iterator
+from functools import cache
 
 import numpy as np
 import pandas as pd
@@ -79,7 +80,8 @@ class WordIds(dict):
 
     For a tokenizer that drops white space and ignores letter case.  The ids of
     a text are then those of its pieces in order, and a full stop or comma after
-    an ASCII letter is a token by itself.  Special tokens written out in a text
+    an ASCII letter is a token by itself.  A piece of plain letters is one word to the
+    tokenizer, so its bytes are merged at once.  Special tokens written out in a text
     count as such only in their own letter case, so pieces that may hold one go to
     the tokenizer as they are.  Holds at most ``limit`` pieces and
     starts afresh beyond that, which costs time but changes no result.
@@ -88,6 +90,7 @@ class WordIds(dict):
     def __init__(self, path: str, limit: int = 600_000) -> None:
         super().__init__()
         self.tokenizer = Tokenizer.from_file(path)
+        self.merge = self.tokenizer.model.tokenize
         added = self.tokenizer.get_added_tokens_decoder().values()
         self.special = [t.content.encode("utf-8").lower() for t in added]
         self.limit = limit
@@ -95,6 +98,8 @@ class WordIds(dict):
     def __missing__(self, piece: bytes) -> bytes:
         if piece[-1:] in (b".", b",") and piece[-2:-1].isalpha():
             ids = self[piece[:-1]] + self[piece[-1:]]
+        elif piece.isalpha() and not any(t in piece.lower() for t in self.special):
+            ids = np.array([t.id for t in self.merge(piece.decode("ascii"))], "<u4").tobytes()
         else:
             found = self.tokenizer.encode(piece.decode("utf-8"), add_special_tokens=False).ids
             ids = np.array(found, "<u4").tobytes()
@@ -114,6 +119,12 @@ class WordIds(dict):
         return b"".join(map(self.__getitem__, pieces))
 
 
+@cache
+def word_ids(tokenizer_file: str) -> WordIds:
+    """One encoder for all tasks of a Python process, so that the pieces it has seen serve the next."""
+    return WordIds(tokenizer_file)
+
+
 def power_parts(length: int) -> list[int]:
     """The powers of two that add up to ``length``, largest first."""
     return [1 << k for k in reversed(range(length.bit_length())) if length >> k & 1]
@@ -184,7 +195,7 @@ def pack_sequences(
     schema = f"`{id_col}` long, start long, length long, ids binary, doc_tokens long, sequence_id long, offset long"
 
     def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        words = WordIds(tokenizer_file)
+        words = word_ids(tokenizer_file)
         end = np.array([end_id], "<u4").tobytes()
         cutter = SequenceCutter(sequence_tokens, TaskContext.get().partitionId() << 40)
         types = [pa.int64(), pa.int64(), pa.int64(), pa.binary(), pa.int64(), pa.int64(), pa.int64()]

@@ -6,7 +6,7 @@ import numpy as np
 import pytest
 from tokenizers import Tokenizer
 
-from deuce.llm.packing import hilbert_key, pack_sequences, power_parts, tokenizer_path
+from deuce.llm.packing import hilbert_key, pack_sequences, power_parts, tokenizer_path, word_ids
 
 
 def test_curve_visits_every_cell_by_single_steps():
@@ -57,3 +57,14 @@ def test_odd_texts(spark):
         ids = np.frombuffer(b"".join(p[1] for p in own), "<u4").tolist()
         assert ids == [*tokenizer.encode(text or "", add_special_tokens=False).ids, 1]
     assert pack_sequences(docs.limit(0), tokenizer_path()).count() == 0
+
+
+def test_plain_words_are_merged_without_the_whole_tokenizer(monkeypatch):
+    words, text = word_ids(tokenizer_path()), "Unseenwords likezyxw, THESE qwrtplk."
+    expected = np.array(words.tokenizer.encode(text, add_special_tokens=False).ids, "<u4").tobytes()
+    words.clear()
+    for mark in (b".", b","):
+        words[mark]
+    monkeypatch.setattr(words, "tokenizer", None)
+    assert words.encode(text) == expected
+    assert word_ids(tokenizer_path()) is words
