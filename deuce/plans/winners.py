@@ -19,6 +19,8 @@ from deuce.plans.records import counted_matches
 from deuce.session import stage_table
 
 FEATURES = ("rank", "ranked", "points", "height", "record")
+# Tasks add up the model's gradients in any order, so decimals far behind these differ between runs.
+CHANCE_DECIMALS = 11
 
 
 def earlier_records(matches: DataFrame) -> DataFrame:
@@ -86,4 +88,5 @@ def winner_predictions(matches: DataFrame, players: DataFrame, rankings: DataFra
     model = LogisticRegression(featuresCol="leads", labelCol="label", regParam=1e-4, maxIter=50).fit(
         leads.transform(train).select("leads", F.col("a_won").cast("double").alias("label"))
     )
-    return model.transform(leads.transform(judged)).select(*columns, vector_to_array("probability")[1].alias("p_a_wins"))
+    chance = F.round(vector_to_array("probability")[1], CHANCE_DECIMALS)
+    return model.transform(leads.transform(judged)).select(*columns, chance.alias("p_a_wins"))
